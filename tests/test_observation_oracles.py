@@ -1,0 +1,23 @@
+"""Each observation query against the DuckDB statement of what it returns, at sf0.01."""
+
+import pytest
+
+from obskit.plans import observation_queries as q
+from obskit.plans import reference_sql
+from tests.compare import assert_same_rows
+
+CASES = [
+    "replace_sentinels", "clip_bounds", "log1p_skewed", "humidity_scale_by_file", "rescale_humidity",
+    "drop_incomplete", "drop_duplicates", "keep_ordered_temperatures", "drop_inverted_temperatures",
+    "derive_avg_temp", "table_shape", "null_profile", "impute_mean", "clean_feature_preset",
+    "clean_strict_preset", "rejection_counts_strict",
+]
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql(spark, sf001, duck_sf001, name):
+    df = getattr(q, name)(spark, sf001)
+    want = duck_sf001.execute(reference_sql.load(name)).fetchall()
+    cols = [d[0] for d in duck_sf001.description]
+    assert df.columns == cols
+    assert_same_rows(df.collect(), want)
