@@ -78,24 +78,39 @@ def hash_unit(key: str | Column, seed: int) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
-def squared_distance(cols: Sequence[str | Column], center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from the row to a literal centre."""
-    terms = [(col_of(c) - F.lit(float(v))) * (col_of(c) - F.lit(float(v))) for c, v in zip(cols, center)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+def quote(name: str) -> str:
+    """Back-quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def nearest_center(cols: Sequence[str | Column], centers: Sequence[Sequence[float]], ids: Sequence[int] | None = None) -> Column:
+def double_literal(v: float) -> str:
+    """SQL text of a double that reads back to exactly the same value."""
+    return f"({float(v)!r}D)"
+
+
+def squared_distance_sql(cols: Sequence[str], center: Sequence[float]) -> str:
+    """SQL text of the squared Euclidean distance from the row to a literal centre."""
+    terms = []
+    for c, v in zip(cols, center):
+        d = f"({quote(c)} - {double_literal(v)})"
+        terms.append(f"{d} * {d}")
+    return " + ".join(terms)
+
+
+def squared_distance(cols: Sequence[str], center: Sequence[float]) -> Column:
+    return F.expr(squared_distance_sql(cols, center))
+
+
+def nearest_center(cols: Sequence[str], centers: Sequence[Sequence[float]], ids: Sequence[int] | None = None) -> Column:
     """Id of the nearest centre by squared Euclidean distance; an exact tie goes to the lowest id.
 
     The k distances become one array; ``array_min`` and ``array_position`` pick the first
-    minimum, so the expression stays inside whole-stage code generation.
+    minimum. The expression is built as one SQL text, so its size (k times the number of
+    columns) costs a single parse instead of thousands of gateway calls, and it compiles into
+    the scan's whole-stage code.
     """
-    ids = list(range(len(centers))) if ids is None else list(ids)
+    ids = list(range(len(centers))) if ids is None else [int(i) for i in ids]
     order = sorted(range(len(centers)), key=lambda i: ids[i])
-    dists = F.array(*[squared_distance(cols, centers[i]) for i in order])
-    pos = F.array_position(dists, F.array_min(dists)).cast("int")
-    id_arr = F.array(*[F.lit(int(ids[i])) for i in order])
-    return F.element_at(id_arr, pos)
+    dists = "array(" + ", ".join(squared_distance_sql(cols, centers[i]) for i in order) + ")"
+    id_arr = "array(" + ", ".join(str(ids[i]) for i in order) + ")"
+    return F.expr(f"element_at({id_arr}, CAST(array_position({dists}, array_min({dists})) AS INT))")

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obskit.functions.columns import double_literal, quote
+
 log = logging.getLogger("obskit.evaluate")
 
 
@@ -53,24 +55,22 @@ def silhouette(labelled: DataFrame, cols: Sequence[str], label: str = "cluster")
     k = len(stats)
     if k < 2:
         return spark.createDataFrame([(None, k)], "silhouette double, clusters int")
-    x2 = norm
+    norm_sql = " + ".join(f"{quote(c)} * {quote(c)}" for c in cols)
+    lab = quote(label)
     dist = {}
     for r in stats:
-        dot = None
-        for i, c in enumerate(cols):
-            t = F.col(c) * F.lit(float(r[f"_m{i}"]))
-            dot = t if dot is None else dot + t
-        dist[r["_c"]] = x2 - F.lit(2.0) * dot + F.lit(float(r["_q"]))
-    lab = F.col(label)
-    a_expr = None
-    size_expr = None
+        dot = " + ".join(f"{quote(c)} * {double_literal(r[f'_m{i}'])}" for i, c in enumerate(cols))
+        dist[r["_c"]] = f"(({norm_sql}) - 2.0D * ({dot}) + {double_literal(r['_q'])})"
+    a_cases, size_cases = [], []
     for r in stats:
         n = int(r["_n"])
-        a_val = dist[r["_c"]] * F.lit(n / (n - 1)) if n > 1 else F.lit(0.0)
-        a_expr = F.when(lab == r["_c"], a_val) if a_expr is None else a_expr.when(lab == r["_c"], a_val)
-        size_expr = F.when(lab == r["_c"], F.lit(n)) if size_expr is None else size_expr.when(lab == r["_c"], F.lit(n))
-    b_expr = F.least(*[F.when(lab != c, d) for c, d in dist.items()])
-    scored = labelled.select(a_expr.alias("_a"), b_expr.alias("_b"), size_expr.alias("_size"))
+        a_val = f"{dist[r['_c']]} * {double_literal(n / (n - 1))}" if n > 1 else "0.0D"
+        a_cases.append(f"WHEN {lab} = {int(r['_c'])} THEN {a_val}")
+        size_cases.append(f"WHEN {lab} = {int(r['_c'])} THEN {n}")
+    b_sql = "least(" + ", ".join(f"CASE WHEN {lab} != {int(c)} THEN {d} END" for c, d in dist.items()) + ")"
+    scored = labelled.select(F.expr("CASE " + " ".join(a_cases) + " END").alias("_a"),
+                             F.expr(b_sql).alias("_b"),
+                             F.expr("CASE " + " ".join(size_cases) + " END").alias("_size"))
     s = (F.when((F.col("_size") <= 1) | (F.col("_a") == F.col("_b")), F.lit(0.0))
          .otherwise((F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b"))))
     return scored.agg(F.avg(s).alias("silhouette")).withColumn("clusters", F.lit(k).cast("int"))

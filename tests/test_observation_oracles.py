@@ -10,7 +10,10 @@ CASES = [
     "replace_sentinels", "clip_bounds", "log1p_skewed", "humidity_scale_by_file", "rescale_humidity",
     "drop_incomplete", "drop_duplicates", "keep_ordered_temperatures", "drop_inverted_temperatures",
     "derive_avg_temp", "table_shape", "null_profile", "impute_mean", "clean_feature_preset",
-    "clean_strict_preset", "rejection_counts_strict",
+    "clean_strict_preset", "rejection_counts_strict", "trim_quantiles_exact", "audit_etl",
+    "audit_etl_report", "audit_etl_summary", "zscore_sample_five", "column_quantiles_exact",
+    "feature_stats_population", "feature_moments_by_file", "zscore_stored_stats",
+    "filter_zscore_stored", "station_file_profile",
 ]
 
 
