@@ -80,6 +80,9 @@ def audit_clean(df: DataFrame, rel_error: float = 0.0, persist: bool = True) ->
     aggregate each over them.
     """
     spark = df.sparkSession
+    need = [c for c in ("max_temperature", "min_temperature") if c not in df.columns]
+    if need:
+        raise ValueError(f"audit cleaning needs columns {need}; available: {df.columns}")
     raw_rows = df.count()
     doubles = clean.double_columns(df)
     out = clean.replace_sentinels(df, doubles, SENTINELS_STRICT)

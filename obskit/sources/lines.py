@@ -24,16 +24,37 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None, rec
     reader = spark.read.option("recursiveFileLookup", recursive)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    return number_lines(with_file_columns(reader.text(path), qualified_root(spark, path)))
+
+
+def qualified_root(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a folder, as file paths in ``_metadata`` spell it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def with_file_columns(text: DataFrame, root: str) -> DataFrame:
+    """From a text read (batch or stream): the file path relative to ``root`` (decoded), the
+    split start, the modification time and the line."""
+    import re
+
+    rel = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "^" + re.escape(root) + "/?", ""))
+    return text.select(
+        rel.alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add 1-based line numbers per file to rows read in file order (see read_text_lines)."""
     from pyspark.sql import Window
 
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
+    splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     numbered = join_small(raw, splits, ["file_path", "_block"])

@@ -89,7 +89,8 @@ def split_fields(lines_with_header: DataFrame) -> Column:
 
 
 def typed_rows(lines: DataFrame, name_form: str = "slug", columns: Sequence[str] = STATION_COLUMNS,
-               delimiter: str | None = None, require: Sequence[str] = ()) -> DataFrame:
+               delimiter: str | None = None, require: Sequence[str] = (),
+               few_files: bool = False) -> DataFrame:
     """Data rows with the wanted columns as raw (trimmed, unquoted) strings, picked by name.
 
     Header names are normalised with ``name_form``; a column missing from a file is null, and
@@ -103,7 +104,10 @@ def typed_rows(lines: DataFrame, name_form: str = "slug", columns: Sequence[str]
     headers = headers.select("file_path", "delimiter", *idx.values())
     for c in require:
         headers = headers.filter(F.col(f"_i_{c}") > 0)
-    rows = join_small(data_lines(st), headers, "file_path")
+    if few_files:
+        rows = data_lines(st).join(F.broadcast(headers), "file_path")
+    else:
+        rows = join_small(data_lines(st), headers, "file_path")
     rows = rows.withColumn("_fields", split_fields(rows))
     picked = {c: F.when(F.col(f"_i_{c}") > 0, F.element_at(F.col("_fields"), F.greatest(F.col(f"_i_{c}"), F.lit(1))))
               for c in columns}
