@@ -19,7 +19,8 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None, rec
     contiguous run of rows in one partition, so a row's rank inside its split is its
     ``monotonically_increasing_id`` minus the split's smallest id; a small per-split table
     (one row per split) supplies how many lines precede the split in its file.
-    ``received_at`` is the file's modification time.
+    ``received_at`` is the file's modification time. The line reader drops a UTF-8
+    byte-order mark at the start of a file, so headers read this way carry none.
     """
     reader = spark.read.option("recursiveFileLookup", recursive)
     if glob:
