@@ -114,3 +114,22 @@ def nearest_center(cols: Sequence[str], centers: Sequence[Sequence[float]], ids:
     dists = "array(" + ", ".join(squared_distance_sql(cols, centers[i]) for i in order) + ")"
     id_arr = "array(" + ", ".join(str(ids[i]) for i in order) + ")"
     return F.expr(f"element_at({id_arr}, CAST(array_position({dists}, array_min({dists})) AS INT))")
+
+
+def cleaned_value(name: str, sentinels: Iterable[float] = (), lo: float | None = None, hi: float | None = None,
+                  log1p: bool = False) -> Column:
+    """One flat expression for a value that is missing when null, NaN or a sentinel, then
+    clamped into [lo, hi], then (optionally) replaced by ln(1 + x).
+
+    Writing the steps as a single CASE keeps the column referenced directly instead of nesting
+    one step inside the next, so a filter pushed through it stays small.
+    """
+    c = quote(name)
+    miss = [f"{c} IS NULL", f"isnan({c})"] + [f"{c} = {double_literal(s)}" for s in sentinels]
+    parts = [f"WHEN {' OR '.join(miss)} THEN CAST(NULL AS DOUBLE)"]
+    if lo is not None:
+        parts.append(f"WHEN {c} < {double_literal(lo)} THEN {f'log1p({double_literal(lo)})' if log1p else double_literal(lo)}")
+    if hi is not None:
+        parts.append(f"WHEN {c} > {double_literal(hi)} THEN {f'log1p({double_literal(hi)})' if log1p else double_literal(hi)}")
+    body = f"log1p(CAST({c} AS DOUBLE))" if log1p else f"CAST({c} AS DOUBLE)"
+    return F.expr(f"CASE {' '.join(parts)} ELSE {body} END")

@@ -22,34 +22,45 @@ from obskit.features import (
     SENTINELS_FEATURE,
     SENTINELS_STRICT,
 )
+from obskit.functions.columns import cleaned_value, to_null
 from obskit.operators import clean, stats
 
 
+def _flat_clean(df: DataFrame, sentinels, bounds, keep, skip=()) -> DataFrame:
+    """Sentinels, clamps and ln(1 + x) for every feature in one flat projection."""
+    cols = [F.col(k) for k in keep]
+    for c in FEATURES:
+        if c in skip:
+            cols.append(to_null(c, sentinels).alias(c))
+            continue
+        lo, hi = bounds.get(c, (None, None))
+        cols.append(cleaned_value(c, sentinels, lo, hi, log1p=c in LOG_COLUMNS).alias(c))
+    return df.select(*cols)
+
+
 def clean_feature(df: DataFrame, by: str = "source_file", keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Feature cleaning of typed rows: sentinels and NaN to null, humidity from percent to
     fraction per ``by`` group, clamps, ln(1 + x) for rain and wind, complete rows, float."""
-    out = clean.replace_sentinels(df, FEATURES, SENTINELS_FEATURE)
+    keep_all = tuple(keep) + ((by,) if by not in keep else ())
+    out = _flat_clean(df, SENTINELS_FEATURE, BOUNDS_FEATURE, keep_all, skip=("relative_humidity",))
     out = clean.percent_to_fraction(out, "relative_humidity", by=by)
-    out = clean.clip(out, BOUNDS_FEATURE)
-    out = clean.log1p_columns(out, LOG_COLUMNS)
-    out = clean.drop_incomplete(out, FEATURES)
+    out = out.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in FEATURES)))
     return out.select(*keep, *[F.col(c).cast("float").alias(c) for c in FEATURES])
 
 
-def strict_steps(df: DataFrame) -> DataFrame:
+def strict_steps(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Strict rules up to (not including) the completeness filter, with flags for the rows
     the inverted-pair check drops."""
-    out = clean.replace_sentinels(df, FEATURES, SENTINELS_STRICT)
-    inverted = F.coalesce(F.col("min_temperature") > F.col("max_temperature"), F.lit(False))
-    out = out.withColumn("_inverted", inverted)
-    out = clean.clip(out, BOUNDS_STRICT)
-    return clean.log1p_columns(out, LOG_COLUMNS)
+    lo, hi = to_null("min_temperature", SENTINELS_STRICT), to_null("max_temperature", SENTINELS_STRICT)
+    keep = tuple(k for k in keep if k in df.columns)
+    flagged = df.withColumn("_inverted", F.coalesce(lo > hi, F.lit(False)))
+    return _flat_clean(flagged, SENTINELS_STRICT, BOUNDS_STRICT, keep + ("_inverted",))
 
 
 def clean_strict(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Strict cleaning of typed rows (humidity clamped to [0, 100], not rescaled)."""
-    out = strict_steps(df).filter(~F.col("_inverted"))
-    out = clean.drop_incomplete(out, FEATURES)
+    out = strict_steps(df, keep).filter(~F.col("_inverted"))
+    out = out.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in FEATURES)))
     return out.select(*keep, *[F.col(c).cast("float").alias(c) for c in FEATURES])
 
 
