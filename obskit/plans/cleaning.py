@@ -26,7 +26,7 @@ from obskit.functions.columns import cleaned_value, to_null
 from obskit.operators import clean, stats
 
 
-def _flat_clean(df: DataFrame, sentinels, bounds, keep, skip=()) -> DataFrame:
+def flat_clean(df: DataFrame, sentinels, bounds, keep, skip=()) -> DataFrame:
     """Sentinels, clamps and ln(1 + x) for every feature in one flat projection."""
     cols = [F.col(k) for k in keep]
     for c in FEATURES:
@@ -42,7 +42,7 @@ def clean_feature(df: DataFrame, by: str = "source_file", keep: tuple[str, ...]
     """Feature cleaning of typed rows: sentinels and NaN to null, humidity from percent to
     fraction per ``by`` group, clamps, ln(1 + x) for rain and wind, complete rows, float."""
     keep_all = tuple(keep) + ((by,) if by not in keep else ())
-    out = _flat_clean(df, SENTINELS_FEATURE, BOUNDS_FEATURE, keep_all, skip=("relative_humidity",))
+    out = flat_clean(df, SENTINELS_FEATURE, BOUNDS_FEATURE, keep_all, skip=("relative_humidity",))
     out = clean.percent_to_fraction(out, "relative_humidity", by=by)
     out = out.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in FEATURES)))
     return out.select(*keep, *[F.col(c).cast("float").alias(c) for c in FEATURES])
@@ -54,7 +54,7 @@ def strict_steps(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no
     lo, hi = to_null("min_temperature", SENTINELS_STRICT), to_null("max_temperature", SENTINELS_STRICT)
     keep = tuple(k for k in keep if k in df.columns)
     flagged = df.withColumn("_inverted", F.coalesce(lo > hi, F.lit(False)))
-    return _flat_clean(flagged, SENTINELS_STRICT, BOUNDS_STRICT, keep + ("_inverted",))
+    return flat_clean(flagged, SENTINELS_STRICT, BOUNDS_STRICT, keep + ("_inverted",))
 
 
 def clean_strict(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
