@@ -1,7 +1,7 @@
 """The eight weather features and the cleaning presets built on them.
 
 The values in this module define results: the feature order, the sentinel codes of the raw
-station files and the physical clamp bounds. They are the project's data contract.
+station files and the physical clamp bounds. They define the project's data.
 """
 
 from __future__ import annotations
