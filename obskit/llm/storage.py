@@ -1,0 +1,25 @@
+"""Intermediate tables in the storage that every executor shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from obskit.session import work_dir
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under `spark.checkpoint.dir`, deleted when the session's JVM ends."""
+    folder = work_dir(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once as Parquet and read back.
+
+    The result has no lineage, so later stages neither repeat the work nor depend on the executors
+    that did it."""
+    folder = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
