@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obskit.llm.packing import pack_documents
+from obskit.llm.shingle_join import similar_groups
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +26,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens, with a checksum of each piece's ids."""
     pieces = pack_documents(_table(spark, root, "documents"), word_tokenizer())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share at least 85 % of their four-word shingles."""
+    return similar_groups(_table(spark, root, "documents"), width=4, percent=85)
