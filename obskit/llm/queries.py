@@ -7,9 +7,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from obskit.llm.language_model import score_documents
 from obskit.llm.packing import pack_documents
+from obskit.llm.quality_rules import judge_documents
 from obskit.llm.shingle_join import similar_groups
 
 
@@ -31,3 +33,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of texts that share at least 85 % of their four-word shingles."""
     return similar_groups(_table(spark, root, "documents"), width=4, percent=85)
+
+
+def _remainder(divisor: int) -> Column:
+    """The checksum of the document's id, by which documents are held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is, by a model learnt from nine tenths of the documents."""
+    scores = score_documents(_table(spark, root, "documents"), _remainder(10) != 0)
+    return scores.withColumn("held_out", _remainder(10) == 0)
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measures, and whether it is good enough to train on."""
+    return judge_documents(_table(spark, root, "documents"))

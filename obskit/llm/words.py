@@ -4,11 +4,13 @@ A word is a run of bytes other than the space and \\x09-\\x0D; letters A-Z count
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _U = np.uint64
 
 
@@ -22,9 +24,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VALUE = mixed(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15))
+_VALUE[_SPACE] = 0
 _VALUE[ord("A") : ord("Z") + 1] = _VALUE[ord("a") : ord("z") + 1]
-_BASE = _U(0x9E3779B97F4A7C15)
-_powers = np.ones(1, _U)
 
 
 def utf8(text: str | Column) -> Column:
@@ -57,17 +58,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     while done < len(starts):
         upto = max(done + 1, int(np.searchsorted(starts, starts[done] + _BLOCK)))
         begin, end = starts[done], starts[upto] if upto < len(starts) else len(data)
-        kept = np.flatnonzero(~space[begin:end])
-        at = np.searchsorted(kept, starts[done:upto] - begin)
-        position = np.arange(len(kept)) - np.repeat(at, np.diff(np.append(at, len(kept))))
-        hashes[done:upto] = np.add.reduceat(_VALUE[data[begin:end][kept]] * _power(position), at)
+        up, down = _powers(1 << int(end - begin).bit_length())
+        at = starts[done:upto] - begin
+        # Each byte counts by its place in the block; the second factor makes that its place in the word.
+        hashes[done:upto] = np.add.reduceat(_VALUE[data[begin:end]] * up[: end - begin], at) * down[at]
         done = upto
     return mixed(hashes), np.searchsorted(starts, offsets)
 
 
-def _power(position: np.ndarray) -> np.ndarray:
-    global _powers
-    longest = int(position.max(initial=0)) + 1
-    if longest > len(_powers):
-        _powers = np.cumprod(np.full(max(longest, 256), _BASE, _U))
-    return _powers[position]
+@lru_cache(maxsize=4)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    up, down = (np.cumprod(np.append(_U(1), np.full(count - 1, x, _U)), dtype=_U) for x in (base, pow(base, -1, 1 << 64)))
+    return up, down
