@@ -39,12 +39,12 @@ class Rule:
 #: `measure` is an SQL expression over the text's measures.
 RULES = (
     Rule("too short", "-n_words", -30, -9.5),
-    Rule("odd word length", "abs(word_chars / n_words - 7)", 3.5, 6),
-    Rule("symbols in place of words", "n_symbols / n_words", 0.05, 0.25),
-    Rule("lines repeated", "n_dup_lines / n_lines", 0.3, 0.5),
-    Rule("phrases repeated", "n_repeat_words / n_words", 0.15, 0.2),
-    Rule("capitals throughout", "n_capitals / word_chars", 0.15, 0.4),
-    Rule("shouting", "n_exclamations / n_words", 0.05, 0.3),
+    Rule("odd word length", "abs(word_chars / nullif(n_words, 0) - 7)", 3.5, 6),
+    Rule("symbols in place of words", "n_symbols / nullif(n_words, 0)", 0.05, 0.25),
+    Rule("lines repeated", "n_dup_lines / nullif(n_lines, 0)", 0.3, 0.5),
+    Rule("phrases repeated", "n_repeat_words / nullif(n_words, 0)", 0.15, 0.2),
+    Rule("capitals throughout", "n_capitals / nullif(word_chars, 0)", 0.15, 0.4),
+    Rule("shouting", "n_exclamations / nullif(n_words, 0)", 0.05, 0.3),
 )
 
 

@@ -9,10 +9,16 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from obskit.llm.chat_format import speaker_views
 from obskit.llm.language_model import score_documents
+from obskit.llm.mixing import mix_sources
 from obskit.llm.packing import pack_documents
+from obskit.llm.quality_classifier import classify_documents
 from obskit.llm.quality_rules import judge_documents
+from obskit.llm.secret_scan import scan_documents
 from obskit.llm.shingle_join import similar_groups
+from obskit.llm.top_k_search import nearest_vectors
+from obskit.llm.web_archive import archive_pages
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +55,35 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measures, and whether it is good enough to train on."""
     return judge_documents(_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return mix_sources(_table(spark, root, "documents"))
+
+
+def quality_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from three quarters of the labels."""
+    labels = _table(spark, root, "labels").where(_remainder(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    scores = classify_documents(_table(spark, root, "documents"), labels)
+    return scores.withColumn("held_out", _remainder(4) == 2).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it is read back from the normalised archives."""
+    return archive_pages(_table(spark, root, "pages")).drop("payload")
+
+
+def chat_views(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as training text from the view of each of its speakers."""
+    return speaker_views(_table(spark, root, "conversations"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds credentials, and a checksum of those that plain patterns find."""
+    return scan_documents(_table(spark, root, "documents")).withColumn("base_sha256", F.sha2("plain", 256)).drop("plain")
