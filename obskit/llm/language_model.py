@@ -127,6 +127,13 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], _END), first + np.arange(len(first))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, as each token takes some hundred bytes while it is worked on."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1000):
+            yield batch.slice(i, 1000)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, counts = np.unique(_tokens(batch.column(0))[0], return_counts=True)
@@ -165,7 +172,7 @@ def _train(texts: DataFrame, known: Vocabulary) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        weights, seen = learn_weights((_tokens(b.column(0)) for b in batches), known)
+        weights, seen = learn_weights((_tokens(b.column(0)) for b in _slices(batches)), known)
         if seen.any():
             learner = TaskContext.get().partitionId()
             sums = [(weights[i : i + part] * seen[i : i + part, None]).tobytes() for i in range(0, ROWS, part)]
@@ -225,7 +232,7 @@ def _step(weights: np.ndarray, seen: np.ndarray, squares: np.ndarray, rows: np.n
 
 def _scores(known: Vocabulary, weights: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             tokens, first = _tokens(batch.column("text"))
             features = _features(tokens, first)
             slot, held = known.slots(tokens)
