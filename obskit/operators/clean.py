@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,25 @@ def humidity_scale(df: DataFrame, col: str = "relative_humidity", by: str = "sou
     )
 
 
+def writes_percent(col: str, q: float = HUMIDITY_PERCENT_QUANTILE,
+                   threshold: float = HUMIDITY_PERCENT_THRESHOLD) -> Column:
+    """Aggregate: does the interpolated ``q`` quantile exceed ``threshold``? False without values.
+
+    Four figures settle it: the number of values, how many are at most the threshold, and the two
+    values next to it on either side. They merge in any order, so a hot file needs no sort and no
+    map of its values.
+    """
+    v = F.col(col)
+    below = F.count_if(v <= F.lit(threshold))
+    position = (F.count(v) - 1) * F.lit(q)
+    rank = F.floor(position)
+    under = F.max(F.when(v <= F.lit(threshold), v))
+    over = F.coalesce(F.min(F.when(v > F.lit(threshold), v)), F.lit(0.0))
+    between = (rank + 1 - position) * under + (position - rank) * over
+    return (F.when(F.count(v) == 0, F.lit(False)).when(below <= rank, F.lit(True))
+            .when(below > rank + 1, F.lit(False)).otherwise(between > F.lit(threshold)))
+
+
 def percent_to_fraction(df: DataFrame, col: str = "relative_humidity", by: str = "source_file",
                         q: float = HUMIDITY_PERCENT_QUANTILE,
                         threshold: float = HUMIDITY_PERCENT_THRESHOLD) -> DataFrame:
@@ -67,7 +86,7 @@ def percent_to_fraction(df: DataFrame, col: str = "relative_humidity", by: str =
     The per-group flag is a small aggregate joined back on ``by``; adaptive execution turns the
     join into a broadcast when the measured flag table is small, and a shuffle join otherwise.
     """
-    flags = humidity_scale(df, col, by, q, threshold).select(by, F.col("is_percent").alias("_is_percent"))
+    flags = df.groupBy(by).agg(writes_percent(col, q, threshold).alias("_is_percent"))
     scaled = F.when(F.col("_is_percent"), clamp(col, 0.0, 100.0) / F.lit(100.0)).otherwise(F.col(col))
     return df.join(flags, on=by, how="left").withColumn(col, scaled).drop("_is_percent")
 

@@ -20,6 +20,7 @@ from obskit.features import (
 from obskit.functions.columns import missing, to_null
 from obskit.operators import clean, kmeans, stats
 from obskit.plans import cleaning
+from obskit.session import cut_lineage
 from obskit.sources.tables import read_table
 
 ID = ["source_file", "line_no"]
@@ -215,11 +216,10 @@ def rejection_counts_strict(spark: SparkSession, root: str) -> DataFrame:
     kept = flagged.filter(~F.col("_inverted") & ~F.col("_incomplete")).select(
         *[F.col(c).cast("float").alias(c) for c in FEATURES])
     zs = cleaning.strict_z_stats(kept)
-    outlier = None
+    outlier = F.lit(False)
     for c, (m, s) in zs.items():
         z = (F.col(c).cast("float").cast("double") - F.lit(m)) / F.lit(s)
-        o = F.abs(z) > F.lit(5.0)
-        outlier = o if outlier is None else outlier | o
+        outlier = outlier | (F.abs(z) > F.lit(5.0))
     reason = stats.first_reason([("inverted_temperature", F.col("_inverted")),
                                  ("incomplete", F.col("_incomplete")),
                                  ("outlier_z", outlier)])
@@ -253,28 +253,20 @@ def station_file_profile(spark: SparkSession, root: str) -> DataFrame:
     running = dated.withColumn("_in_max", F.max("obs_date").over(inside)).join(blocks, ["source_file", "_block"], "left")
     late = running.groupBy("source_file").agg(
         F.count_if(F.col("obs_date") < F.greatest(F.col("_in_max"), F.col("_prev_max"))).alias("late_rows"))
-    scale = clean.humidity_scale(clean.replace_sentinels(df, ["relative_humidity"], SENTINELS_FEATURE))
+    known = clean.replace_sentinels(df, ["relative_humidity"], SENTINELS_FEATURE)
+    scale = known.groupBy("source_file").agg(clean.writes_percent("relative_humidity").alias("is_percent"))
     return (base.join(late, "source_file", "left").join(scale.select("source_file", "is_percent"), "source_file", "left")
             .select("source_file", "rows", "distinct_lines", "first_date", "last_date",
                     F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"), "is_percent"))
 
 
 def _first_distinct(df: DataFrame, cols, k: int, order_by) -> list[list[float]]:
-    """The first ``k`` distinct points in ``order_by`` order, reading a growing prefix."""
-    n = max(4 * k, 16)
-    while True:
-        rows = df.orderBy(*order_by).limit(n).select(*cols).collect()
-        seen, out = set(), []
-        for r in rows:
-            p = tuple(float(r[c]) for c in cols)
-            if p not in seen:
-                seen.add(p)
-                out.append(list(p))
-            if len(out) == k:
-                return out
-        if len(rows) < n:
-            raise kmeans.NotEnoughSeedsError(f"need {k} distinct seed points, found {len(out)}")
-        n *= 4
+    """The first ``k`` distinct points in ``order_by`` order, each placed by its first row."""
+    first = df.groupBy(*cols).agg(F.min(F.struct(*order_by)).alias("_first")).orderBy("_first").limit(k)
+    out = [[float(r[c]) for c in cols] for r in first.collect()]
+    if len(out) < k:
+        raise kmeans.NotEnoughSeedsError(f"need {k} distinct seed points, found {len(out)}")
+    return out
 
 
 def weather_regimes(spark: SparkSession, root: str, k: int = 4, tol: float = 1e-3, max_iter: int = 20) -> DataFrame:
@@ -283,7 +275,8 @@ def weather_regimes(spark: SparkSession, root: str, k: int = 4, tol: float = 1e-
     Returns ``(cluster, <features>, count)``."""
     cleaned = clean_feature_preset(spark, root).withColumns({c: F.col(c).cast("double") for c in FEATURES})
     st = stats.stats_dict(stats.feature_stats(cleaned, FEATURES, ddof=0, zero_std="one"))
-    z = stats.standardize(cleaned, st)
+    # Written once: seeds, every iteration and the summary read it.
+    z = cut_lineage(stats.standardize(cleaned, st).select(*ID, *FEATURES))
     seeds = _first_distinct(z, FEATURES, k, ID)
     points = z.select(*FEATURES)
     result = kmeans.lloyd(points, FEATURES, seeds, max_iter=max_iter, tol=tol)

@@ -50,10 +50,9 @@ def strict_stats(kept: DataFrame) -> DataFrame:
 
 
 def _outlier(st: dict) -> F.Column:
-    out = None
+    out = F.lit(False)  # without kept rows there are no statistics, and nothing is an outlier
     for c, (m, s) in st.items():
-        o = F.abs((F.col(c).cast("double") - F.lit(m)) / F.lit(s)) > F.lit(5.0)
-        out = o if out is None else out | o
+        out = out | (F.abs((F.col(c).cast("double") - F.lit(m)) / F.lit(s)) > F.lit(5.0))
     return out
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obskit.session import join_small
 
 
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
@@ -58,7 +57,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = join_small(raw, splits, ["file_path", "_block"])
+    numbered = raw.join(splits, ["file_path", "_block"])
     return numbered.select(
         "file_path",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from obskit.features import FEATURES, MISSING_TOKENS, SOLAR
 from obskit.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN
 from obskit.functions.names import normalize_name_col
-from obskit.session import join_small
 from obskit.sources.lines import strip_line_end, trim_ws
 
 BOM = "\ufeff"
@@ -83,17 +82,20 @@ def _unquote(c: Column) -> Column:
 
 
 def split_fields(lines_with_header: DataFrame) -> Column:
-    """The data line's fields, split at its file's delimiter, trimmed and unquoted."""
-    line = strip_line_end(F.col("line"))
-    return F.transform(F.split(line, _split_regex(F.col("delimiter")), -1), _unquote)
+    """The data line's fields, split at its file's delimiter outside quotes, trimmed and unquoted."""
+    line, mark = strip_line_end(F.col("line")), _split_regex(F.col("delimiter"))
+    quotes = F.regexp_count(line, F.lit('"'))
+    # A delimiter is outside quotes if an even number of them follows; a stray quote is plain text.
+    outside = F.concat(mark, F.lit('(?=([^"]*"[^"]*")*[^"]*$)'))
+    quoted = (quotes > 0) & (quotes % 2 == 0)
+    return F.transform(F.when(quoted, F.split(line, outside, -1)).otherwise(F.split(line, mark, -1)), _unquote)
 
 
 def typed_rows(lines: DataFrame, name_form: str = "slug", columns: Sequence[str] = STATION_COLUMNS,
-               delimiter: str | None = None, require: Sequence[str] = (),
-               few_files: bool = False) -> DataFrame:
+               delimiter: str | None = None, require: Sequence[str] = ()) -> DataFrame:
     """Data rows with the wanted columns as raw (trimmed, unquoted) strings, picked by name.
 
-    Header names are normalised with ``name_form``; a column missing from a file is null, and
+    Header names are normalised with ``name_form``; a column missing from a file or a line is null, and
     files whose header lacks a ``require`` column contribute no rows. Returns
     ``source_file, line_no, <columns...>`` (strings) plus ``received_at`` when present.
     """
@@ -104,13 +106,10 @@ def typed_rows(lines: DataFrame, name_form: str = "slug", columns: Sequence[str]
     headers = headers.select("file_path", "delimiter", *idx.values())
     for c in require:
         headers = headers.filter(F.col(f"_i_{c}") > 0)
-    if few_files:
-        rows = data_lines(st).join(F.broadcast(headers), "file_path")
-    else:
-        rows = join_small(data_lines(st), headers, "file_path")
-    rows = rows.withColumn("_fields", split_fields(rows))
-    picked = {c: F.when(F.col(f"_i_{c}") > 0, F.element_at(F.col("_fields"), F.greatest(F.col(f"_i_{c}"), F.lit(1))))
-              for c in columns}
+    rows = data_lines(st).join(headers, "file_path")
+    # The explode of one value keeps the optimizer from repeating the split for every column.
+    rows = rows.select("*", F.explode(F.array(split_fields(rows))).alias("_fields"))
+    picked = {c: F.get(F.col("_fields"), F.col(f"_i_{c}") - 1) for c in columns}
     extra = ["received_at"] if "received_at" in lines.columns else []
     return rows.select(F.col("file_path").alias("source_file"), "line_no", *extra,
                        *[v.alias(c) for c, v in picked.items()])
@@ -173,8 +172,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     """
     st = station_lines(lines)
     headers = file_headers(st)
-    rows = join_small(data_lines(st), headers.select("file_path", "delimiter", F.size("raw_names").alias("_w")),
-                      "file_path")
+    rows = data_lines(st).join(headers.select("file_path", "delimiter", F.size("raw_names").alias("_w")), "file_path")
     cells = rows.select("file_path", "_w", F.posexplode(split_fields(rows)).alias("position", "v"))
     cells = cells.filter((F.col("position") < F.col("_w")) & (F.col("v") != F.lit("")))
     v = F.col("v")
@@ -189,6 +187,6 @@ def column_types(lines: DataFrame) -> DataFrame:
     kind = (F.when(F.col("_int"), "int").when(F.col("_big"), "bigint").when(F.col("_dbl"), "double")
             .otherwise("string"))
     return (names.join(agg, ["file_path", "position"], "left")
-            .select("file_path", F.col("position").cast("int"), trim_ws(F.col("column_name")).alias("column_name"),
+            .select("file_path", F.col("position").cast("int"), "column_name",
                     F.coalesce(kind, F.lit("string")).alias("inferred_type"),
                     F.coalesce("non_empty", F.lit(0)).cast("bigint").alias("non_empty")))

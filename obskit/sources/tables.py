@@ -37,6 +37,8 @@ def read_mixed_csv(spark: SparkSession, root: str, name_form: str = "slug") -> D
 
     from pyspark.sql import functions as F
 
+    from urllib.parse import unquote
+
     from obskit.functions.names import normalize_name
     from obskit.sources import station_csv
     from obskit.sources.lines import qualified_root
@@ -53,7 +55,7 @@ def read_mixed_csv(spark: SparkSession, root: str, name_form: str = "slug") -> D
     parts = []
     for g in groups:
         df = (spark.read.option("header", True).option("inferSchema", True).option("mode", "PERMISSIVE")
-              .option("sep", g["delimiter"]).csv(g["paths"]))
+              .option("sep", g["delimiter"]).csv([unquote(p) for p in g["paths"]]))
         names, seen = [], set()
         for c in df.columns:
             n = normalize_name(c, name_form) or "_unnamed"

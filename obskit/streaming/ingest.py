@@ -46,12 +46,12 @@ def station_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return with_file_columns(reader.load(landing_dir), qualified_root(spark, landing_dir))
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: IngestPaths, few_files: bool = False) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out: IngestPaths) -> None:
     """Clean one micro-batch of whole files and write its rows, moments and skipped files."""
     spark = batch.sparkSession
     lines = number_lines(batch).persist()
     try:
-        rows = fe.feature_rows(lines, few_files)
+        rows = fe.feature_rows(lines)
         (rows.write.mode("overwrite").option("compression", "snappy")
          .parquet(f"{out.rows}/batch_id={batch_id}"))
         written = spark.read.parquet(f"{out.rows}/batch_id={batch_id}")
@@ -70,7 +70,7 @@ def run_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpoin
     caller owns the returned query."""
     out = paths(output_dir)
     writer = (station_stream(spark, landing_dir, max_files_per_trigger).writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, out, bool(max_files_per_trigger)))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, out))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
