@@ -57,7 +57,9 @@ def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Without labels of both classes, every score is the share of class 1, or 0.5 without any."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), *map(pa.array, statistics(batch.column(1)).T)], names=["doc_id", *STATISTICS])
+            for i in range(0, batch.num_rows, 1000):  # bounds the arrays that hold each byte's counts
+                part = batch.slice(i, 1000)
+                yield pa.record_batch([part.column(0), *map(pa.array, statistics(part.column(1)).T)], names=["doc_id", *STATISTICS])
 
     columns = ", ".join(f"{c} double" for c in STATISTICS)
     measured = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).mapInArrow(measure, f"doc_id long, {columns}"), "statistics")
