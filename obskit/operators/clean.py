@@ -18,6 +18,7 @@ from obskit.features import (
     HUMIDITY_PERCENT_THRESHOLD,
 )
 from obskit.functions.columns import clamp, log1p_nonneg, missing, to_null
+from obskit.operators.order_statistics import discrete_rank, order_statistics
 
 
 def double_columns(df: DataFrame) -> list[str]:
@@ -140,26 +141,18 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFram
 
 
 def quantile_bounds(df: DataFrame, col: str, lo: float, hi: float, rel_error: float) -> tuple[int, float | None, float | None]:
-    """Non-null count and the ``lo``/``hi`` quantiles of one column, in one aggregate.
+    """Number of rows and the ``lo``/``hi`` quantiles of one column (None without values).
 
     ``rel_error=0`` gives exact discrete quantiles (the smallest value with at least that share
     of the values at or below it); otherwise a mergeable sketch with that rank error.
     """
-    c = F.col(col)
     if rel_error == 0:
-        row = df.agg(
-            F.count(c).alias("n"),
-            F.expr(f"percentile_disc({lo}) WITHIN GROUP (ORDER BY `{col}`)").alias("q_low"),
-            F.expr(f"percentile_disc({hi}) WITHIN GROUP (ORDER BY `{col}`)").alias("q_high"),
-        ).collect()[0]
-        return int(row["n"]), row["q_low"], row["q_high"]
+        rows, found = order_statistics(df, [col], [lo, hi], lambda n: (discrete_rank(n, lo), discrete_rank(n, hi)))
+        n, at = found[col]
+        return rows, at.get(discrete_rank(n, lo)), at.get(discrete_rank(n, hi))
     accuracy = max(1, int(round(1.0 / rel_error)))
-    row = df.agg(
-        F.count(c).alias("n"),
-        F.percentile_approx(c, [lo, hi], accuracy).alias("qs"),
-    ).collect()[0]
-    qs = row["qs"]
-    return int(row["n"]), (qs[0] if qs else None), (qs[1] if qs else None)
+    rows, qs = df.agg(F.count(F.lit(1)), F.percentile_approx(F.col(col), [lo, hi], accuracy)).collect()[0]
+    return rows, (qs[0] if qs else None), (qs[1] if qs else None)
 
 
 def trim_quantiles(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float = 0.99,
@@ -168,24 +161,22 @@ def trim_quantiles(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: flo
     survived the previous trims (a null drops the row). Returns the rows left and a report
     ``(step, column, q_low, q_high, rows_removed, rows_left)``.
 
-    Each step is one aggregate (row count and both quantiles) over the already-filtered input,
-    so callers should pass a persisted DataFrame. The bounds re-enter the plan as literals.
+    Each step aggregates the already-filtered input (once for a sketch, about three times for
+    exact bounds), so callers should pass a persisted DataFrame. The bounds re-enter the plan as
+    literals.
     """
-    spark = df.sparkSession
     current = df
-    rows_before = df.count()
-    report = []
-    for step, c in enumerate(cols, start=1):
-        _, q_low, q_high = quantile_bounds(current, c, lo, hi, rel_error)
-        if q_low is None:
-            current = current.filter(F.lit(False))
-        else:
-            current = current.filter(F.col(c).between(F.lit(float(q_low)), F.lit(float(q_high))))
-        rows_left = current.count()
-        report.append((step, c, q_low, q_high, rows_before - rows_left, rows_left))
-        rows_before = rows_left
+    bounds, rows = [], []
+    for c in cols:
+        n, q_low, q_high = quantile_bounds(current, c, lo, hi, rel_error)
+        rows.append(n)
+        bounds.append((c, q_low, q_high))
+        inside = F.lit(False) if q_low is None else F.col(c).between(F.lit(float(q_low)), F.lit(float(q_high)))
+        current = current.filter(inside)
+    rows.append(current.count())
+    report = [(i + 1, *b, rows[i] - rows[i + 1], rows[i + 1]) for i, b in enumerate(bounds)]
     schema = "step int, column string, q_low double, q_high double, rows_removed bigint, rows_left bigint"
-    return current, spark.createDataFrame(report, schema)
+    return current, df.sparkSession.createDataFrame(report, schema)
 
 
 def zscore_columns(stats: Mapping[str, tuple[float, float]]) -> dict:

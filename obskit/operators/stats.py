@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obskit.functions.columns import missing
+from obskit.operators.order_statistics import discrete_rank, interpolate, interpolated_ranks, order_statistics
 
 
 def _q(name: str) -> str:
@@ -54,19 +55,18 @@ def null_profile(df: DataFrame, double_sentinels: Sequence[float] = (-9999.0,))
 def exact_quantiles(df: DataFrame, cols: Sequence[str], interpolated: Sequence[float] = (0.01, 0.5, 0.99),
                     discrete: Sequence[float] = (0.01, 0.99)) -> DataFrame:
     """Per column: n (present values), interpolated quantiles ``p..`` and discrete ``d..``.
-    Missing values must already be null."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        for p in interpolated:
-            aggs.append(F.percentile(F.col(c), F.lit(p)).alias(f"p{i}_{_pname(p)}"))
-        for p in discrete:
-            aggs.append(F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {_q(c)})").alias(f"d{i}_{_pname(p)}"))
-    wide = df.agg(*aggs)
-    names = ["feature", "n"] + [f"p{_pname(p)}" for p in interpolated] + [f"d{_pname(p)}" for p in discrete]
-    rows = [[_lit_str(c), f"n{i}"] + [f"p{i}_{_pname(p)}" for p in interpolated] + [f"d{i}_{_pname(p)}" for p in discrete]
-            for i, c in enumerate(cols)]
-    return wide.select(_stack(rows, names))
+    Missing values must already be null. Memory does not grow with the distinct values."""
+    def ranks(n: int) -> set[int]:
+        return {discrete_rank(n, p) for p in discrete}.union(*(interpolated_ranks(n, p) for p in interpolated))
+
+    _, found = order_statistics(df, cols, sorted({*interpolated, *discrete}), ranks)
+    rows = []
+    for c in cols:
+        n, at = found[c]
+        rows.append((c, n, *[interpolate(n, p, at) if n else None for p in interpolated],
+                     *[at[discrete_rank(n, p)] if n else None for p in discrete]))
+    names = [f"p{_pname(p)}" for p in interpolated] + [f"d{_pname(p)}" for p in discrete]
+    return df.sparkSession.createDataFrame(rows, "feature string, n bigint, " + ", ".join(f"{x} double" for x in names))
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.01, 0.5, 0.99),
