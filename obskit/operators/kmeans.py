@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -127,6 +127,32 @@ def load_state(spark: SparkSession, state_dir: str, cols: Sequence[str]):
     return ids, centers, it
 
 
+def iterate(move: Callable[[list[list[float]]], dict[int, list[float]]], start: LloydResult, max_iter: int,
+            tol: float, on_empty: str = "error", save: Callable[[LloydResult], None] | None = None) -> LloydResult:
+    """The Lloyd loop. ``move`` returns the mean of each non-empty cluster's points for the given
+    centres; ``save`` is called after every iteration. See :func:`lloyd` for the rules."""
+    if on_empty not in ("error", "keep"):
+        raise ValueError("on_empty must be 'error' or 'keep'")
+    run = start
+    while run.iterations < max_iter:
+        found = move(run.centers)
+        missing_ids = [i for i in run.ids if i not in found]
+        if missing_ids and on_empty == "error":
+            raise EmptyClusterError(f"clusters {missing_ids} received no points at iteration {run.iterations + 1}")
+        new = [found.get(i, c) for i, c in zip(run.ids, run.centers)]
+        shift = max(_shift(a, b) for a, b in zip(run.centers, new))
+        run.centers = new
+        run.iterations += 1
+        run.history.append(shift)
+        log.info("lloyd iteration %d: max shift %.6g", run.iterations, shift)
+        if save:
+            save(run)
+        if shift <= tol:
+            run.converged = True
+            break
+    return run
+
+
 def lloyd(points: DataFrame, cols: Sequence[str], seeds: Sequence[Sequence[float]],
           ids: Sequence[int] | None = None, max_iter: int = 20, tol: float = 1e-3,
           on_empty: str = "error", start_iter: int = 0, state_dir: str | None = None) -> LloydResult:
@@ -142,37 +168,23 @@ def lloyd(points: DataFrame, cols: Sequence[str], seeds: Sequence[Sequence[float
     The points are persisted once (memory, spilling to disk) and every iteration reuses them;
     each iteration is one aggregate returning k rows to the driver.
     """
-    if on_empty not in ("error", "keep"):
-        raise ValueError("on_empty must be 'error' or 'keep'")
     ids = list(range(len(seeds))) if ids is None else [int(i) for i in ids]
-    centers = [[float(v) for v in s] for s in seeds]
     spark = points.sparkSession
     owned = not points.is_cached
     pts = points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK) if owned else points
-    result = LloydResult(ids=ids, centers=centers, iterations=start_iter)
+
+    def move(centers: list[list[float]]) -> dict[int, list[float]]:
+        return {int(r["cluster"]): [float(r[c]) for c in cols] for r in update(assign(pts, cols, centers, ids), cols).collect()}
+
+    def save(run: LloydResult) -> None:
+        save_state(spark, state_dir, ids, run.centers, cols, run.iterations)
+
+    start = LloydResult(ids=ids, centers=[[float(v) for v in s] for s in seeds], iterations=start_iter)
     try:
-        while result.iterations < max_iter:
-            rows = update(assign(pts, cols, centers, ids), cols).collect()
-            found = {int(r["cluster"]): [float(r[c]) for c in cols] for r in rows}
-            missing_ids = [i for i in ids if i not in found]
-            if missing_ids and on_empty == "error":
-                raise EmptyClusterError(f"clusters {missing_ids} received no points at iteration {result.iterations + 1}")
-            new = [found.get(i, c) for i, c in zip(ids, centers)]
-            shift = max(_shift(a, b) for a, b in zip(centers, new))
-            centers = new
-            result.iterations += 1
-            result.history.append(shift)
-            result.centers = centers
-            log.info("lloyd iteration %d: max shift %.6g", result.iterations, shift)
-            if state_dir:
-                save_state(spark, state_dir, ids, centers, cols, result.iterations)
-            if shift <= tol:
-                result.converged = True
-                break
+        return iterate(move, start, max_iter, tol, on_empty, save if state_dir else None)
     finally:
         if owned:
             pts.unpersist()
-    return result
 
 
 def summarize(points: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[float]],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obskit.features import DEFAULT_SEED, FEATURES, K_CANDIDATES
 from obskit.operators import clean, evaluate, kmeans, sampling
+from obskit.operators.vector_kmeans import lloyd_vectors
 from obskit.session import work_dir
 from obskit.sources.tables import read_table
 
@@ -119,23 +120,21 @@ EMBED_DIM = 64
 
 
 def valid_embeddings(spark: SparkSession, root: str, dim: int = EMBED_DIM) -> DataFrame:
-    """Embeddings with exactly ``dim`` finite elements, as ``vec_id`` and columns d0..d{dim-1}."""
-    e = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    """Embeddings with exactly ``dim`` finite elements, as ``vec_id`` and ``embedding`` in double."""
     x = F.col("embedding")
-    ok = x.isNotNull() & (F.size(x) == dim) & F.forall(
-        x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
-    return e.filter(ok).select("vec_id", *[F.col("embedding")[i].cast("double").alias(f"d{i}") for i in range(dim)])
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
+    rows = read_table(spark, root, "embeddings").where(x.isNotNull() & (F.size(x) == dim) & finite)
+    return rows.select("vec_id", x.cast("array<double>").alias("embedding"))
 
 
 def lloyd_embeddings(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Lloyd K-Means on 64-dimensional vectors seeded with the k smallest vec_id; returns
     ``(cluster, centroid array<double>, count)`` after one publishing update."""
-    dims = [f"d{i}" for i in range(EMBED_DIM)]
     points = valid_embeddings(spark, root)
-    seeds = kmeans.seed_first(points, dims, k, ["vec_id"])
-    result = kmeans.lloyd(points.select(*dims), dims, seeds, max_iter=20, tol=1e-3)
-    out = kmeans.summarize(points.select(*dims), dims, result.centers, result.ids)
-    return out.select("cluster", F.array(*[F.col(d) for d in dims]).alias("centroid"), "count")
+    seeds = [r["embedding"] for r in points.orderBy("vec_id").limit(k).collect()]
+    if len(seeds) < k:
+        raise kmeans.NotEnoughSeedsError(f"need {k} seed vectors, found {len(seeds)}")
+    return lloyd_vectors(points.select("embedding"), seeds, max_iter=20, tol=1e-3)[1]
 
 
 def sample_fraction_hash(spark: SparkSession, root: str) -> DataFrame:

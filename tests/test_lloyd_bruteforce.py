@@ -1,8 +1,11 @@
 """Lloyd runs and the silhouette against a plain NumPy version over the same rows (sf0.01)."""
 
 import numpy as np
+import pytest
 
 from obskit.features import FEATURES
+from obskit.operators.kmeans import EmptyClusterError
+from obskit.operators.vector_kmeans import lloyd_vectors
 from obskit.plans import model_queries as mq
 
 
@@ -36,3 +39,24 @@ def test_lloyd_from_stored_seeds_matches_numpy(spark, sf001):
     for j, cid in enumerate(ids):
         assert summary[cid]["count"] == int((lab == j).sum())
         assert np.allclose([summary[cid][c] for c in FEATURES], x[lab == j].mean(axis=0), rtol=1e-9, atol=1e-9)
+
+
+def test_lloyd_on_wide_vectors_matches_numpy(spark, sf001):
+    rows = mq.valid_embeddings(spark, sf001).orderBy("vec_id").collect()
+    x = np.array([r["embedding"] for r in rows])
+    want, _, _ = numpy_lloyd(x, x[:8])
+    labels = ((x[:, None, :] - want[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    got = {r["cluster"]: r for r in mq.lloyd_embeddings(spark, sf001).collect()}
+    assert sorted(got) == list(range(8))
+    for j in range(8):
+        assert got[j]["count"] == int((labels == j).sum())
+        assert np.allclose(got[j]["centroid"], x[labels == j].mean(axis=0), rtol=1e-9, atol=1e-9)
+
+
+def test_wide_vectors_fail_or_keep_an_empty_cluster(spark):
+    points = spark.createDataFrame([([0.0, 0.0],), ([1.0, 0.0],), ([0.5, 0.0],)], "v array<double>")
+    seeds = [[0.0, 0.0], [0.0, 0.0]]
+    with pytest.raises(EmptyClusterError):
+        lloyd_vectors(points, seeds)
+    run, final = lloyd_vectors(points, seeds, on_empty="keep", max_iter=1)
+    assert run.centers == [[0.5, 0.0], [0.0, 0.0]] and sum(r["count"] for r in final.collect()) == 3
