@@ -1,5 +1,5 @@
-"""Schema operators: name normalisation, column selection and checks, float storage,
-the temperature midpoint and vector assembly."""
+"""Schema operators: name normalisation, column selection and checks, and the
+temperature midpoint."""
 
 from __future__ import annotations
 
@@ -23,10 +23,6 @@ def normalize_names(df: DataFrame, form: str = "slug") -> DataFrame:
     return df.toDF(*new)
 
 
-def name_mapping(df: DataFrame, form: str = "slug") -> dict[str, str]:
-    return {c: normalize_name(c, form) for c in df.columns}
-
-
 def select_available(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The wanted columns that exist, in the wanted order."""
     return df.select(*[c for c in cols if c in df.columns])
@@ -48,19 +44,8 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def to_float32(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("float") for c in cols})
-
-
 def with_midpoint(df: DataFrame, lo: str, hi: str, name: str) -> DataFrame:
     """Add ``name`` = (hi + lo) / 2 when both columns exist."""
     if lo in df.columns and hi in df.columns:
         return df.withColumn(name, (F.col(hi) + F.col(lo)) / F.lit(2.0))
     return df
-
-
-def assemble(df: DataFrame, cols: Sequence[str], out: str = "features", on_invalid: str = "error") -> DataFrame:
-    """Pack columns into an MLlib vector (``on_invalid``: 'error', 'skip' or 'keep')."""
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=on_invalid).transform(df)

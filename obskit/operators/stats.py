@@ -52,6 +52,12 @@ def null_profile(df: DataFrame, double_sentinels: Sequence[float] = (-9999.0,))
         F.col("position").cast("int"), "column", F.col("null_count").cast("bigint"))
 
 
+def print_profile(df: DataFrame) -> None:
+    """Print the number of rows and columns and the null profile."""
+    shape(df).show()
+    null_profile(df).show(len(df.columns), truncate=False)
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], interpolated: Sequence[float] = (0.01, 0.5, 0.99),
                     discrete: Sequence[float] = (0.01, 0.99)) -> DataFrame:
     """Per column: n (present values), interpolated quantiles ``p..`` and discrete ``d..``.

@@ -1,38 +1,32 @@
-"""File form of the audit cleaning: headed CSV with inferred types in, cleaned CSV with flat
-z-score columns, the audit report and the cleaning summary out."""
+"""File form of the audit cleaning: station CSV files in; cleaned CSV with flat z-score columns, the
+audit report and the cleaning summary out."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from obskit.features import FEATURES, SOLAR
+from pyspark.sql import DataFrame, SparkSession
 
 from obskit.operators import stats
 from obskit.plans.cleaning import AuditResult, audit_clean
 from obskit.sinks import files
-from obskit.sources.tables import read_mixed_csv
+from obskit.sources.lines import read_text_lines
+from obskit.sources.station_csv import station_rows
 
-log = logging.getLogger("obskit.audit")
 
+def audit_lines(lines: DataFrame, output_path: str, rel_error: float = 0.0) -> AuditResult:
+    """Audit cleaning of station files given as a lines table.
 
-def audit_etl_job(spark: SparkSession, input_path: str, output_path: str, rel_error: float = 0.0) -> AuditResult:
-    """Read every headed ``*.csv`` under ``input_path`` with inferred types, matched by
-    slug-normalised name (see :func:`read_mixed_csv`), log the table shape and null profile,
-    clean with the audit rules, and write ``clean_data/``, ``etl_report/`` and ``summary/`` as
-    headed CSV. The row identity columns (``source_file``, a ``date``) are carried along."""
-    df = read_mixed_csv(spark, input_path, "slug").withColumnRenamed("date", "obs_date")
-    # The weather columns are numbers by definition: a file whose inference gave text there
-    # (words such as 'n/a') keeps its numbers and turns the words into nulls.
-    df = df.withColumns({c: F.col(c).try_cast("double") for c in FEATURES + [SOLAR] if c in df.columns})
-    shape = stats.shape(df).collect()[0]
-    log.info("input: %d rows, %d columns", shape["row_count"], shape["column_count"])
-    for r in stats.null_profile(df).collect():
-        log.info("nulls %s: %d", r["column"], r["null_count"])
-    result = audit_clean(df, rel_error=rel_error)
+    Columns are matched by slug-normalised name, whatever a file's delimiter and column order; a
+    weather value that is no number is missing. Prints the table shape and null profile and writes
+    ``clean_data/``, ``etl_report/`` and ``summary/`` as headed CSV."""
+    rows = station_rows(lines.select("file_path", "line_no", "line"))
+    stats.print_profile(rows)
+    result = audit_clean(rows, rel_error=rel_error)
     files.write_csv(result.clean, f"{output_path}/clean_data")
     files.write_csv(result.report, f"{output_path}/etl_report")
     files.write_csv(result.summary, f"{output_path}/summary")
     return result
+
+
+def audit_etl_job(spark: SparkSession, input_path: str, output_path: str, rel_error: float = 0.0) -> AuditResult:
+    """:func:`audit_lines` over every ``*.csv`` under ``input_path``."""
+    return audit_lines(read_text_lines(spark, input_path, glob="*.csv"), output_path, rel_error)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ from obskit.features import (
 )
 from obskit.functions.columns import cleaned_value, to_null
 from obskit.operators import clean, stats
+from obskit.operators.schema import numeric_columns, with_midpoint
+from obskit.session import stored
 
 
 def flat_clean(df: DataFrame, sentinels, bounds, keep, skip=()) -> DataFrame:
@@ -78,17 +79,17 @@ class AuditResult:
     dedup_rows: int
 
 
-def audit_clean(df: DataFrame, rel_error: float = 0.0, persist: bool = True) -> AuditResult:
+def audit_clean(df: DataFrame, rel_error: float = 0.0) -> AuditResult:
     """Audit cleaning of typed rows.
 
     (1) NaN and -9999 in double columns become null; (2) the row identity columns are dropped
     and equal rows collapse; (3) rows need max_temperature >= min_temperature; (4) nulls in
-    double columns take the column mean; (5) the five weather columns are trimmed in turn to
+    number columns take the column mean; (5) the five weather columns are trimmed in turn to
     their [1%, 99%] quantiles (exact when ``rel_error`` is 0); (6) avg_temp is the midpoint;
     (7) the five columns get sample-std z-scores as ``<name>_z``.
 
-    The deduplicated rows are persisted once; the fill and the five trims then run one
-    aggregate each over them.
+    The deduplicated rows are written once to shared storage; the fill, the trims and the result
+    read them from there.
     """
     spark = df.sparkSession
     need = [c for c in ("max_temperature", "min_temperature") if c not in df.columns]
@@ -100,21 +101,16 @@ def audit_clean(df: DataFrame, rel_error: float = 0.0, persist: bool = True) ->
     data_cols = [c for c in out.columns if c not in ("source_file", "line_no")]
     out = clean.deduplicate(out.select(*data_cols))
     out = clean.check_order(out, "min_temperature", "max_temperature", nulls="drop")
-    deduped = out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
-    out = deduped
+    out = stored(out, "audit")
     dedup_rows = out.count()
-    numeric = [c for c in clean.double_columns(out)]
-    out, fill_report = clean.impute_mean(out, numeric)
+    out, fill_report = clean.impute_mean(out, numeric_columns(out))
     trim_cols = [c for c in AUDIT_COLUMNS if c in out.columns]
     out, trim_report = clean.trim_quantiles(out, trim_cols, 0.01, 0.99, rel_error)
-    out = out.withColumn("avg_temp", (F.col("max_temperature") + F.col("min_temperature")) / F.lit(2.0))
+    out = with_midpoint(out, "min_temperature", "max_temperature", "avg_temp")
     z_stats = stats.feature_stats(out, trim_cols, ddof=1, zero_std="none")
     out = stats.standardize(out, {r["feature"]: (r["mean"], r["std"]) for r in z_stats.collect()},
                             suffix="_z", zero_std_to_zero=True)
     final_rows = out.count()
-    if persist:
-        # Every figure is now a literal in the plan; the result re-derives from the source.
-        deduped.unpersist()
     report = stats.audit_report(fill_report, trim_report)
     summary = stats.cleaning_summary(raw_rows, final_rows, spark)
     return AuditResult(out, report, summary, raw_rows, dedup_rows)

@@ -20,7 +20,7 @@ from obskit.features import (
 from obskit.functions.columns import missing, to_null
 from obskit.operators import clean, kmeans, stats
 from obskit.plans import cleaning
-from obskit.session import cut_lineage
+from obskit.session import stored
 from obskit.sources.tables import read_table
 
 ID = ["source_file", "line_no"]
@@ -122,22 +122,19 @@ def impute_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
     """Rows left after trimming the five weather columns in turn to their exact [1%, 99%]."""
-    df = _audit_nulled(spark, root).cache()
-    out, _ = clean.trim_quantiles(df, AUDIT_COLUMNS, 0.01, 0.99, rel_error=0.0)
-    df.unpersist()
-    return out
+    return clean.trim_quantiles(_audit_nulled(spark, root), AUDIT_COLUMNS, 0.01, 0.99, rel_error=0.0)[0]
 
 
 def trim_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Bounds and rows removed per step of sketch-based sequential trimming."""
-    df = _audit_nulled(spark, root).cache()
-    _, report = clean.trim_quantiles(df, AUDIT_COLUMNS, 0.01, 0.99, rel_error=1e-4)
-    df.unpersist()
-    return report
+    return clean.trim_quantiles(_audit_nulled(spark, root), AUDIT_COLUMNS, 0.01, 0.99, rel_error=1e-4)[1]
 
 
 def audit_etl(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.audit_clean(observations(spark, root)).clean
+    """Audit-cleaned observations with z-scores; prints the input's shape and null profile."""
+    df = observations(spark, root)
+    stats.print_profile(df)
+    return cleaning.audit_clean(df).clean
 
 
 def audit_etl_report(spark: SparkSession, root: str) -> DataFrame:
@@ -273,10 +270,10 @@ def weather_regimes(spark: SparkSession, root: str, k: int = 4, tol: float = 1e-
     """The typical weather regimes: feature cleaning, population z-scores, Lloyd K-Means from
     the first ``k`` distinct points in file and line order, and one publishing update.
     Returns ``(cluster, <features>, count)``."""
-    cleaned = clean_feature_preset(spark, root).withColumns({c: F.col(c).cast("double") for c in FEATURES})
+    # Written once: the statistics, seeds, every iteration and the summary read it.
+    cleaned = stored(clean_feature_preset(spark, root), "regimes").withColumns({c: F.col(c).cast("double") for c in FEATURES})
     st = stats.stats_dict(stats.feature_stats(cleaned, FEATURES, ddof=0, zero_std="one"))
-    # Written once: seeds, every iteration and the summary read it.
-    z = cut_lineage(stats.standardize(cleaned, st).select(*ID, *FEATURES))
+    z = stats.standardize(cleaned, st).select(*ID, *FEATURES)
     seeds = _first_distinct(z, FEATURES, k, ID)
     points = z.select(*FEATURES)
     result = kmeans.lloyd(points, FEATURES, seeds, max_iter=max_iter, tol=tol)

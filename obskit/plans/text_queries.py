@@ -11,8 +11,9 @@ from obskit.operators import kmeans, stats
 from obskit.plans import feature_etl as fe
 from obskit.plans import lloyd_job as lj
 from obskit.plans import strict_etl as se
+from obskit.plans.audit_etl import audit_lines
 from obskit.plans.model_queries import centroid_set
-from obskit.session import work_dir
+from obskit.session import shared_folder, work_dir
 from obskit.sinks import files
 from obskit.sources import points as point_source
 from obskit.sources import station_csv
@@ -163,6 +164,11 @@ def centroid_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return result.select("set_name", "cluster", "line", *FEATURES)
 
 
+def audit_etl_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Audit-cleaned rows of every station file; also writes them, the report and the summary."""
+    return audit_lines(csv_lines(spark, root), shared_folder(spark, "audit-files")).clean
+
+
 def strict_etl_to_lloyd(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Strict cleaning, per-source point files as the hand-off, then Lloyd (threshold 0.02, at
     most 10 iterations) seeded with the first k rows of the smallest source file."""
@@ -184,7 +190,7 @@ def strict_etl_to_lloyd(spark: SparkSession, root: str, k: int = 8) -> DataFrame
 
 def feature_etl_to_auto_k(spark: SparkSession, root: str) -> DataFrame:
     """Feature cleaning written as raw/ and z/ Parquet, then the silhouette sweep on z/ only."""
-    from obskit.plans.training import auto_k
+    from obskit.plans.training import auto_k, write_report
     from obskit.sources.tables import read_features
 
     rows = fe.feature_rows(csv_lines(spark, root).drop("received_at"))
@@ -195,7 +201,5 @@ def feature_etl_to_auto_k(spark: SparkSession, root: str) -> DataFrame:
     files.write_stats_json(st, f"{out}/feature_stats.json")
     files.write_parquet(fe.zscores(raw, spark.read.json(f"{out}/feature_stats.json")), f"{out}/z")
     result = auto_k(read_features(spark, f"{out}/z"))
-    files.write_csv(result.scores, f"{out}/report/silhouette_scores")
-    files.write_csv(result.sizes, f"{out}/report/cluster_sizes")
-    files.write_csv(result.means, f"{out}/report/cluster_feature_means")
+    write_report(result, f"{out}/report")
     return result.scores

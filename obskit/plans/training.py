@@ -81,14 +81,18 @@ def auto_k(df: DataFrame, cols: Sequence[str] = FEATURES, ks: Sequence[int] = K_
 def auto_k_job(spark, input_glob: str, out_dir: str, cols: Sequence[str] = FEATURES) -> AutoKResult:
     """File form of the sweep: read feature Parquet by glob, normalise names, check the features,
     sweep, then write scores, sizes, centres, means and the coordinate sample as CSV tables."""
-    df = normalize_names(read_features(spark, input_glob), "units")
-    result = auto_k(df, cols)
+    result = auto_k(normalize_names(read_features(spark, input_glob), "units"), cols)
+    write_report(result, out_dir)
+    return result
+
+
+def write_report(result: AutoKResult, out_dir: str) -> None:
+    """Scores, sizes, centres, feature means and the coordinate sample as headed CSV tables."""
     files.write_csv(result.scores, f"{out_dir}/silhouette_scores")
     files.write_csv(result.sizes, f"{out_dir}/cluster_sizes")
     files.write_csv(result.centers, f"{out_dir}/cluster_centers")
     files.write_csv(result.means, f"{out_dir}/cluster_feature_means")
     files.write_csv(result.geo_sample, f"{out_dir}/geo_sample")
-    return result
 
 
 def quick_centers_model(df: DataFrame, cols: Sequence[str] = FEATURES, k: int = 8, fraction: float = 0.10,

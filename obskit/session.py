@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and checkpoints."""
+"""Intermediate tables in the storage that every executor shares."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -25,7 +26,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/obskit-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Reliable checkpoint to the shared checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh work folder that is deleted when the session's JVM ends."""
+    folder = work_dir(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once as Parquet and read back.
+
+    The result has no lineage, so later stages neither repeat the work nor depend on the executors
+    that did it."""
+    folder = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

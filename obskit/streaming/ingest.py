@@ -1,6 +1,6 @@
 """Incremental ingest of station CSV files with Structured Streaming.
 
-A file-source stream of text lines feeds ``foreachBatch``. The file source gives every file to
+A stream of lines, from text files or from tables of delivered lines, feeds ``foreachBatch``. The file source gives every file to
 exactly one micro-batch, whole, and records the batch's files in the checkpoint before the batch
 runs, so each batch can apply the per-file feature rules (dialect, name matching, unparsable
 files, per-file humidity scale). Every batch writes its outputs to folders named by its batch
@@ -46,10 +46,18 @@ def station_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return with_file_columns(reader.load(landing_dir), qualified_root(spark, landing_dir))
 
 
+def delivery_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream of ``(file_path, line_no, line, received_at)`` from Parquet deliveries under
+    ``landing_dir``. A delivery holds whole station files, and a micro-batch takes every delivery that
+    has arrived, so no station file is split over batches."""
+    return (spark.readStream.schema("file_path string, line_no bigint, line string, received_at timestamp")
+            .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).parquet(landing_dir))
+
+
 def process_batch(batch: DataFrame, batch_id: int, out: IngestPaths) -> None:
     """Clean one micro-batch of whole files and write its rows, moments and skipped files."""
     spark = batch.sparkSession
-    lines = number_lines(batch).persist()
+    lines = (batch if "line_no" in batch.columns else number_lines(batch)).persist()
     try:
         rows = fe.feature_rows(lines)
         (rows.write.mode("overwrite").option("compression", "snappy")
@@ -63,13 +71,12 @@ def process_batch(batch: DataFrame, batch_id: int, out: IngestPaths) -> None:
         lines.unpersist()
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-               max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume from ``checkpoint_dir``) the ingest stream. With ``available_now`` it
-    takes every file present, in micro-batches, and stops; otherwise it keeps running and the
+def run_ingest(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start (or resume from ``checkpoint_dir``) the ingest of :func:`station_stream` or
+    :func:`delivery_stream`. With ``available_now`` it takes every file present and stops; otherwise it keeps running and the
     caller owns the returned query."""
     out = paths(output_dir)
-    writer = (station_stream(spark, landing_dir, max_files_per_trigger).writeStream
+    writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(df, bid, out))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
