@@ -7,10 +7,12 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obskit.functions.columns import double_literal, quote
+from obskit.operators.kmeans import EmptyClusterError, NotEnoughSeedsError
 
 log = logging.getLogger("obskit.evaluate")
 
@@ -78,13 +80,14 @@ def silhouette(labelled: DataFrame, cols: Sequence[str], label: str = "cluster")
 
 def sweep_k(ks: Sequence[int], fit_and_label: Callable[[int], DataFrame], cols: Sequence[str]) -> list[tuple[int, float | None]]:
     """Score each candidate k by silhouette. ``fit_and_label(k)`` returns the labelled rows; a k
-    whose fit or score fails (or labels fewer than two clusters) gets None and the sweep goes on."""
+    that does not suit the data (an empty cluster, too few points, fewer than two clusters) gets None
+    and the sweep goes on. Other errors, such as lost executors, say nothing about k and are raised."""
     scores = []
     for k in ks:
         try:
             labelled = fit_and_label(k)
             value = silhouette(labelled, cols).collect()[0]["silhouette"]
-        except Exception as exc:  # a failing k is recorded, not fatal
+        except (EmptyClusterError, NotEnoughSeedsError, IllegalArgumentException) as exc:
             log.warning("k=%d failed: %s", k, exc)
             value = None
         if value is not None and (math.isnan(value)):

@@ -246,24 +246,25 @@ def seed_random(points: DataFrame, k: int, order_by: Sequence[str], n: int, seed
 
 # ---- MLlib ----------------------------------------------------------------------------------
 
-def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, max_iter: int = 20,
-               tol: float = 1e-4):
-    """Fit MLlib K-Means (parallel k-means++ start) on the named columns. Returns the fitted
-    ``PipelineModel`` (vector assembly, then K-Means predicting ``cluster``). Callers should
-    pass a persisted DataFrame; MLlib makes several passes."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.clustering import KMeans
+def with_vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add the named columns as one MLlib vector, ``_features``."""
     from pyspark.ml.feature import VectorAssembler
 
-    assembler = VectorAssembler(inputCols=list(cols), outputCol="_features", handleInvalid="error")
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="cluster")
-    return Pipeline(stages=[assembler, km]).fit(df)
+    return VectorAssembler(inputCols=list(cols), outputCol="_features", handleInvalid="error").transform(df)
+
+
+def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4):
+    """Fit MLlib K-Means (parallel k-means++ start) on rows from :func:`with_vectors`. Persist them
+    to fit several models; for a single fit MLlib keeps its own copy."""
+    from pyspark.ml.clustering import KMeans
+
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="cluster").fit(vectors)
 
 
 def model_centers(model) -> list[list[float]]:
-    return [[float(v) for v in c] for c in model.stages[-1].clusterCenters()]
+    return [[float(v) for v in c] for c in model.clusterCenters()]
 
 
-def predict(model, df: DataFrame) -> DataFrame:
-    """Label rows with a fitted model as ``cluster`` (int)."""
-    return model.transform(df).drop("_features").withColumn("cluster", F.col("cluster").cast("int"))
+def predict(model, vectors: DataFrame) -> DataFrame:
+    """Label rows from :func:`with_vectors` with a fitted model as ``cluster`` (int)."""
+    return model.transform(vectors).drop("_features").withColumn("cluster", F.col("cluster").cast("int"))

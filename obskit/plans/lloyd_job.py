@@ -23,8 +23,8 @@ log = logging.getLogger("obskit.lloyd")
 
 def first_file_points(points: DataFrame, lines: DataFrame) -> DataFrame:
     """Valid points of the first file (the smallest path among all lines)."""
-    first = lines.agg(F.min("file_path").alias("_first"))
-    return points.join(F.broadcast(first), points["file_path"] == F.col("_first")).drop("_first")
+    first = lines.agg(F.min("file_path")).first()[0]
+    return points.filter(F.col("file_path") == F.lit(first))
 
 
 def first_k_seeds(points: DataFrame, lines: DataFrame, k: int, cols: Sequence[str] = FEATURES) -> DataFrame:
@@ -59,14 +59,14 @@ def run_lloyd(points: DataFrame, seeds: DataFrame, tol: float, max_iter: int, co
     """Lloyd loop from a seed table, then the publishing update (means and counts)."""
     ids, centers = seeds_list(seeds, cols)
     pts = points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    result = kmeans.lloyd(pts, cols, centers, ids, max_iter=max_iter, tol=tol, on_empty=on_empty,
-                          start_iter=start_iter, state_dir=state_dir)
-    summary = kmeans.summarize(pts, cols, result.centers, result.ids)
-    # The summary is an aggregate of k rows; keep it and release the points.
-    summary = summary.cache()
-    summary.count()
-    pts.unpersist()
-    return LloydRun(result, summary)
+    try:
+        result = kmeans.lloyd(pts, cols, centers, ids, max_iter=max_iter, tol=tol, on_empty=on_empty,
+                              start_iter=start_iter, state_dir=state_dir)
+        summary = kmeans.summarize(pts, cols, result.centers, result.ids)
+        # One row per cluster: keep the rows themselves and release the points.
+        return LloydRun(result, points.sparkSession.createDataFrame(summary.collect(), summary.schema))
+    finally:
+        pts.unpersist()
 
 
 def lloyd_job(spark: SparkSession, input_path: str, output_path: str, k: int = 6, tol: float = 1e-3,

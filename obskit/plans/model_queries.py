@@ -166,11 +166,7 @@ def _centers_table(spark: SparkSession, model) -> DataFrame:
 def kmeans_fit_library(spark: SparkSession, root: str) -> DataFrame:
     """MLlib K-Means, k = 8, seed 42, at most 20 iterations, tolerance 1e-4, on all complete rows.
     The fitted model is saved under the shared checkpoint folder for later prediction."""
-    points = complete_features(spark, root).select(*FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = kmeans.fit_kmeans(points, FEATURES, k=8, seed=DEFAULT_SEED, max_iter=20, tol=1e-4)
-    finally:
-        points.unpersist()
+    model = kmeans.fit_kmeans(kmeans.with_vectors(complete_features(spark, root), FEATURES), k=8, seed=DEFAULT_SEED, max_iter=20)
     model.write().overwrite().save(work_dir(spark, "kmeans-model"))
     return _centers_table(spark, model)
 

@@ -45,31 +45,33 @@ def auto_k(df: DataFrame, cols: Sequence[str] = FEATURES, ks: Sequence[int] = K_
            geo_fraction: float = 0.02, geo_cap: int = 300_000) -> AutoKResult:
     """Fit MLlib K-Means for each candidate k on the complete rows, score each labelling by
     silhouette, keep the best k and profile its clusters (sizes, centres, feature means and a
-    reproducible coordinate sample). The complete rows are persisted once for the whole sweep.
+    reproducible coordinate sample). The vectors are built and persisted once for the whole sweep.
     """
     spark = df.sparkSession
     require_columns(df, cols)
-    key = sample_key(df)
-    points = kmeans.complete_rows(df.withColumn("_key", key), cols).select("_key", *cols)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    complete = kmeans.complete_rows(df.withColumn("_key", sample_key(df)), cols).select("_key", *cols)
+    points = kmeans.with_vectors(complete, cols)
     models = {}
 
     def fit_and_label(k: int) -> DataFrame:
-        model = kmeans.fit_kmeans(points, cols, k, seed=seed, max_iter=max_iter, tol=tol)
-        models[k] = model
-        return kmeans.predict(model, points)
+        models[k] = kmeans.fit_kmeans(points, k, seed=seed, max_iter=max_iter, tol=tol)
+        return kmeans.predict(models[k], points)
 
-    scores = evaluate.sweep_k(ks, fit_and_label, cols)
+    points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scores = evaluate.sweep_k(ks, fit_and_label, cols)
+    finally:
+        points.unpersist()
     best_k, best_s = evaluate.best_k(scores)
     model = models[best_k]
     labelled = kmeans.predict(model, points)
     sample = sampling.hash_fraction(labelled, geo_fraction, "_key", seed)
     sample = sampling.cap_by_hash(sample, geo_cap, "_key", seed)
+    centers = kmeans.model_centers(model)
     return AutoKResult(
         scores=evaluate.scores_frame(spark, scores),
         best=spark.createDataFrame([(best_k, best_s)], "k int, silhouette double"),
-        centers=kmeans.centers_frame(spark, list(range(len(kmeans.model_centers(model)))),
-                                     kmeans.model_centers(model), cols),
+        centers=kmeans.centers_frame(spark, range(len(centers)), centers, cols),
         sizes=evaluate.cluster_sizes(labelled),
         means=evaluate.cluster_means(labelled, cols),
         geo_sample=sample.select(F.col("longitude").cast("double"), F.col("latitude").cast("double"), "cluster"),
@@ -102,11 +104,7 @@ def quick_centers_model(df: DataFrame, cols: Sequence[str] = FEATURES, k: int =
     require_columns(df, cols)
     points = kmeans.complete_rows(df.withColumn("_key", sample_key(df)), cols)
     sample = sampling.hash_fraction(points, fraction, "_key", seed).select(*cols)
-    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kmeans.fit_kmeans(sample, cols, k, seed=seed, max_iter=max_iter)
-    finally:
-        sample.unpersist()
+    return kmeans.fit_kmeans(kmeans.with_vectors(sample, cols), k, seed=seed, max_iter=max_iter)
 
 
 def quick_centers_job(spark, input_glob: str, out_path: str, cols: Sequence[str] = FEATURES) -> DataFrame:
