@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, functions as F
 
-from obskit.llm.storage import shared_folder, stored
+from obskit.session import shared_folder, stored
 
 #: Payloads of at least this many bytes are stored once.
 LEAST_SHARED = 1000
