@@ -7,6 +7,7 @@ from obskit.features import FEATURES
 from obskit.operators.kmeans import EmptyClusterError
 from obskit.operators.vector_kmeans import lloyd_vectors
 from obskit.plans import model_queries as mq
+from obskit.plans import text_queries as tq
 
 
 def numpy_lloyd(x, centers, max_iter=20, tol=1e-3):
@@ -60,3 +61,35 @@ def test_wide_vectors_fail_or_keep_an_empty_cluster(spark):
         lloyd_vectors(points, seeds)
     run, final = lloyd_vectors(points, seeds, on_empty="keep", max_iter=1)
     assert run.centers == [[0.5, 0.0], [0.0, 0.0]] and sum(r["count"] for r in final.collect()) == 3
+
+
+def test_lloyd_from_the_first_points_of_the_first_file(spark, sf001):
+    rows = tq.point_text_rows(spark, sf001).collect()
+    x = np.array([[r[c] for c in FEATURES] for r in rows])
+    first = min(r["file_path"] for r in tq.point_lines(spark, sf001).select("file_path").distinct().collect())
+    at = sorted((r["line_no"], i) for i, r in enumerate(rows) if r["file_path"] == first)
+    want, _, shifts = numpy_lloyd(x, x[[i for _, i in at[:6]]])
+    labels = ((x[:, None, :] - want[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    got = {r["cluster"]: r for r in tq.lloyd_centers(spark, sf001).collect()}
+    for j in range(6):
+        assert got[j]["count"] == int((labels == j).sum())
+        assert np.allclose([got[j][c] for c in FEATURES], x[labels == j].mean(axis=0), rtol=1e-9, atol=1e-9)
+    history = [r["max_shift"] for r in tq.lloyd_shift_history(spark, sf001).orderBy("iteration").collect()]
+    assert np.allclose(history, shifts, rtol=1e-6, atol=1e-9)
+
+
+def test_silhouettes_of_a_sweep_equal_the_pairwise_definition(spark):
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(c, 1, (30, len(FEATURES))) for c in (0, 6, 12)])
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(draw.permutation(x))], "row_id long, " + ", ".join(f"{c} double" for c in FEATURES))
+    x = np.array([[r[c] for c in FEATURES] for r in points.orderBy("row_id").collect()])
+    apart = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    for k, score in mq.lloyd_sweep_scores(points, (2, 3)):
+        centers, _, _ = numpy_lloyd(x, x[:k])
+        labels = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        each = []
+        for i, own in enumerate(labels):
+            a = apart[i][labels == own].sum() / ((labels == own).sum() - 1)
+            b = min(apart[i][labels == j].mean() for j in range(k) if j != own)
+            each.append((b - a) / max(a, b))
+        assert np.isclose(score, np.mean(each), rtol=1e-9)
