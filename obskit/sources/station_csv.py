@@ -138,6 +138,33 @@ def is_missing_token(c: Column) -> Column:
     return F.lower(c).isin(list(MISSING_TOKENS)) | c.isNull()
 
 
+def unparsable(c: Column) -> Column:
+    """True for a field that is neither a decimal number nor a word for a missing value."""
+    return c.isNotNull() & ~is_missing_token(c) & ~c.rlike(DECIMAL_PATTERN)
+
+
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of station files that have more or fewer fields than their header, or a feature
+    value that can't be read: ``file_path, line_no, reason, bad_columns, line``.
+
+    ``bad_columns`` names the features at fault in header order. A feature that a header names twice
+    is read from its first column.
+    """
+    st = station_lines(lines)
+    names = F.transform("raw_names", lambda n: normalize_name_col(n, "basic"))
+    headers = file_headers(st).select("file_path", "delimiter", names.alias("_names"))
+    rows = data_lines(st).join(headers, "file_path")
+    rows = rows.select("*", F.explode(F.array(split_fields(rows))).alias("_fields"))
+    found, wanted = F.size("_fields"), F.size("_names")
+    at_fault = F.filter("_names", lambda n, i: n.isin(FEATURES) & (F.array_position("_names", n) == i + 1)
+                        & unparsable(F.get("_fields", i)))
+    reason = (F.when(found > wanted, "extra_fields").when(found < wanted, "missing_fields")
+              .when(F.size("_bad") > 0, "unparsable_value"))
+    out = rows.withColumn("_bad", at_fault).withColumn("reason", reason).where("reason IS NOT NULL")
+    bad_columns = F.when(F.col("reason") == "unparsable_value", F.array_join("_bad", ","))
+    return out.select("file_path", "line_no", "reason", bad_columns.alias("bad_columns"), "line")
+
+
 def file_dialects(lines: DataFrame) -> DataFrame:
     """Per station file: has_bom, delimiter, header (names trimmed, lower-cased, joined with ','),
     trailing_delimiter, data_lines and received_at."""

@@ -11,15 +11,14 @@ merged when read, which equals one batch computation over all files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from obskit.features import FEATURES
 from obskit.operators import stats
 from obskit.plans import feature_etl as fe
-from obskit.sources import station_csv
 from obskit.sources.lines import number_lines, qualified_root, with_file_columns
 
 # Files arriving late carry old modification times; the file source must not age them out.
@@ -64,21 +63,21 @@ def process_batch(batch: DataFrame, batch_id: int, out: IngestPaths) -> None:
          .parquet(f"{out.rows}/batch_id={batch_id}"))
         written = spark.read.parquet(f"{out.rows}/batch_id={batch_id}")
         stats.moments(written, FEATURES).write.mode("overwrite").parquet(f"{out.moments}/batch_id={batch_id}")
-        taken = station_csv.file_headers(station_csv.station_lines(lines)).select(F.col("file_path").alias("source_file"))
-        empty = taken.join(written.select("source_file").distinct(), "source_file", "left_anti")
-        empty.write.mode("overwrite").parquet(f"{out.skipped}/batch_id={batch_id}")
+        fe.bad_file_report(lines, written).write.mode("overwrite").parquet(f"{out.skipped}/batch_id={batch_id}")
     finally:
         lines.unpersist()
 
 
 def run_ingest(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start (or resume from ``checkpoint_dir``) the ingest of :func:`station_stream` or
-    :func:`delivery_stream`. With ``available_now`` it takes every file present and stops; otherwise it keeps running and the
-    caller owns the returned query."""
+    """Start (or resume) the ingest of :func:`station_stream` or :func:`delivery_stream`; see :func:`run_batches`."""
     out = paths(output_dir)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, out))
-              .option("checkpointLocation", checkpoint_dir))
+    return run_batches(stream, lambda df, bid: process_batch(df, bid, out), checkpoint_dir, available_now)
+
+
+def run_batches(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool = True):
+    """Hand every micro-batch to ``take``, resuming from ``checkpoint_dir``. With ``available_now`` it takes
+    every file present and stops; otherwise it keeps running and the caller owns the returned query."""
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -98,5 +97,5 @@ def running_moments(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def skipped_files(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Station files taken so far that contributed no row."""
+    """Station files taken so far that contributed no row (``file_path, reason, data_lines``)."""
     return spark.read.parquet(paths(output_dir).skipped).drop("batch_id")
