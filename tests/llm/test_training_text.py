@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from obskit.llm.chat_format import speaker_views
-from obskit.llm.language_model import score_documents
+from obskit.llm.language_model import grow_tree, score_documents
 from obskit.llm.mixing import COPIES, mix_sources, mixed_documents
 from obskit.llm.packing import balanced_windows, pack_documents
 from obskit.llm.quality_classifier import classify_documents
@@ -86,6 +87,26 @@ def test_language_model_counts_and_gain(documents, nothing):
     assert score_documents(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_the_context_of_uncommon_words(spark):
+    rng = random.Random(2)
+    # Made-up texts in which each of 3000 equally common words has one follower.
+    texts = [" ".join(f"a{i} b{i}" for i in rng.choices(range(3000), k=100)) for _ in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    rows = score_documents(docs, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (rows[0] - rows[1]) / rows[2] > 0.3
+
+
+def test_word_tree_gives_short_ways_to_common_words():
+    mass = np.random.default_rng(1).pareto(1, 5000)
+    tree, leaf = grow_tree(mass)
+    of, node, branch = tree.ways(leaf)
+    chance = np.bincount(of, tree.start[node, branch].astype(float))
+    assert np.allclose(np.exp(chance), mass / mass.sum(), rtol=1e-3)
+    depth = np.bincount(of)
+    assert depth[np.argmax(mass)] == depth.min() and len(set(zip(node.tolist(), branch.tolist()))) >= 5000
+    assert [len(grow_tree(np.ones(n))[0].start) for n in (1, 2, 32, 33)] == [1, 1, 1, 2]
+
+
 def test_quality_measures_and_verdicts(documents, nothing):
     judged = {r["doc_id"]: r for r in judge_documents(documents).collect()}
     for d, text in texts_of(documents).items():
