@@ -46,9 +46,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     `component_id`, the smallest doc_id that links reach from it.
 
     Documents link when 100 * intersection >= percent * union. Texts with fewer words have one
-    shingle, the whole sequence; texts without words link with nothing. Repeated rows link with each
-    other. Rows without a doc_id take no part. Other columns are ignored."""
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    shingle, the whole sequence; texts without words link with nothing. Every row counts by its own
+    text, also if others have its doc_id or it has none; `component_id` is null if no row of the group
+    has a doc_id. Other columns are ignored."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     sets = stored(_sets(rows, width, percent), "shingles")
     links = _links(rows, sets, width, percent)
     groups = components(stored(links, "links"))
@@ -101,9 +102,9 @@ def _sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, needed)], dtype=np.int32)
             flat = _signed(np.concatenate([*needed, np.zeros(0, _U)]))
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(_signed(np.array(nodes, _U))), pa.array(counts, pa.int64()), tokens], names=["doc_id", "n_shingles", "node", "counted", "tokens"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(_signed(np.array(nodes, _U))), pa.array(counts, pa.int64()), tokens], names=["doc_id", "text_hash", "n_shingles", "node", "counted", "tokens"])
 
-    return rows.mapInArrow(read, "doc_id long, n_shingles long, node long, counted long, tokens array<long>")
+    return rows.select("doc_id", "text", "text_hash").mapInArrow(read, "doc_id long, text_hash long, n_shingles long, node long, counted long, tokens array<long>")
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -121,22 +122,23 @@ def _classes(level: int) -> int:
 
 
 def _links(rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    held = sets.select("doc_id", F.explode("tokens").alias("token"))
+    # Equal sets are one node, whose tokens must count once.
+    sets = stored(sets.drop("doc_id").dropDuplicates(["node"]), "nodes")
+    held = sets.select("node", F.explode("tokens").alias("token"))
     shared = held.groupBy("token").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    met = held.join(shared, "token").groupBy("doc_id").agg(F.collect_list(F.struct("token", "documents")).alias("shared"))
-    signed = met.join(sets.drop("tokens"), "doc_id").mapInArrow(_signatures(percent), "signature long, node long").distinct()
+    met = held.join(shared, "token").groupBy("node").agg(F.collect_list(F.struct("token", "documents")).alias("shared"))
+    signed = met.join(sets.drop("tokens"), "node").mapInArrow(_signatures(percent), "signature long, node long").distinct()
 
     hubs = signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     members = stored(signed.join(hubs, "signature").select("hub", "node").distinct(), "members")
-    met_sets = sets.join(members.select("node").distinct(), "node", "left_semi")
-    one_each = met_sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+    one_each = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_hash", "n_shingles")
     full = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_TOKENS)
     blocks = members.join(one_each, "node").groupBy("hub").agg(F.ceil(full).alias("blocks"))
     placed = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     placed = placed.select("hub", "node", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     placed = placed.select("hub", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
-    texts = rows.join(one_each, "doc_id").select("node", "text").mapInArrow(_full_sets(width), "node long, tokens binary")
+    texts = rows.select("text_hash", "text").dropDuplicates(["text_hash"]).join(one_each, "text_hash").select("node", "text").mapInArrow(_full_sets(width), "node long, tokens binary")
     return placed.join(texts, "node").groupBy("hub", "low", "high").applyInArrow(_compare(percent), "a long, b long").distinct()
 
 

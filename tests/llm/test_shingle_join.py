@@ -60,4 +60,21 @@ def test_empty_table_and_missing_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(empty).collect() == []
     one = spark.createDataFrame([(None, "a b"), (4, "a b")], "doc_id long, text string")
-    assert [tuple(r) for r in similar_groups(one).collect()] == [(4, 1, 4)]
+    assert [tuple(r) for r in similar_groups(one).orderBy("doc_id").collect()] == [(None, 1, 4), (4, 1, 4)]
+
+
+def test_repeated_ids_keep_their_links(spark):
+    rng = random.Random(4)
+    rows, want = [], set()
+    for i in range(0, 400, 2):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(14)]
+        # Ten shingles of five words, and the eight of them that the shorter text has: 80 %.
+        cut = rng.randrange(3)
+        rows += [(i, " ".join(words))] * 3 + [(i + 1, " ".join(words[cut : cut + 12]))]
+        want |= {(i, 10, i), (i + 1, 8, i)}
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == want
+    # One doc_id for two texts, each of which has a copy elsewhere.
+    texts = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "a b c d e f"), (3, "g h i j k l"), (4, "g h i j k l m")]
+    got = similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), percent=60).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 3, 1)]
