@@ -25,9 +25,10 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-_ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
-# Encodings of keys start with a sequence of at least 32 bytes, or with the name of their format.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{40,}={0,2}")
+_ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END [A-Z ]*PRIVATE KEY-----")
+# Encodings of keys start with a sequence, with the name of their format, or with the first line of a key file.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1rZXktdjEA|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{14,}={0,2}")
+_NEXT_LINE = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*([A-Za-z0-9+/]+={0,2})")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 
@@ -40,13 +41,62 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     armoured = [m.span() for m in _ARMOURED.finditer(text) if is_private_key(_decoded(m[1]))] if "PRIVATE KEY" in text else []
     spans += [("key", *span) for span in armoured]
     inside = lambda m: any(start <= m.start() < end for start, end in armoured)
-    spans += [("key", *m.span()) for m in _BASE64.finditer(text) if not inside(m) and is_private_key(_decoded(m[0]))]
+    ends = ((m.start(), _key_end(text, m)) for m in _BASE64.finditer(text) if not inside(m))
+    spans += [("key", start, end) for start, end in ends if end]
     spans += [("key", *m.span()) for m in _LONG_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _key_end(text: str, first: re.Match) -> int | None:
+    """Where the key ends that starts with this line of base64, or None if there is none.
+
+    Lines of wrapped base64 are equally long, but for the last."""
+    begin = _decoded(first[0][:16])
+    if begin[0] == 0x30:
+        inner = 2 + (begin[1] - 0x80 if begin[1] > 0x80 else 0)
+        if begin[inner : inner + 3] not in (b"\x02\x01\0", b"\x02\x01\x01"):
+            return None
+    lines, ends = [first[0]], [first.end()]
+    while len(lines[-1]) == len(lines[0]) and not lines[-1].endswith("=") and (line := _NEXT_LINE.match(text, ends[-1])):
+        if len(line[1]) > len(lines[0]):
+            break
+        lines.append(line[1])
+        ends.append(line.end())
+    # A word may follow the last line, or a key on a single line.
+    found = []
+    for count in sorted({len(lines), max(1, len(lines) - 1), 1}, reverse=True):
+        data = _decoded("".join(lines[:count]))
+        if len(data) > 30 and _holds_key(data):
+            if _is_whole(data):
+                return ends[count - 1]
+            found.append(ends[count - 1])
+    return found[0] if found else None
+
+
+def _is_whole(data: bytes) -> bool:
+    """Whether a key or key file ends where the data end."""
+    if data.startswith(b"-----BEGIN"):
+        return data.rstrip().endswith(b"-----")
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + int.from_bytes(data[at : at + 4])
+        keys, at = int.from_bytes(data[at : at + 4]), at + 4
+        for _ in range(min(keys, len(data)) + 1):  # public keys, then the private part
+            at += 4 + int.from_bytes(data[at : at + 4])
+        return at == len(data)
+    return True
+
+
+def _holds_key(data: bytes) -> bool:
+    """A private key, or a file with an armoured one."""
+    if data.startswith(b"-----BEGIN"):
+        return any(is_private_key(_decoded(m[1])) for m in _ARMOURED.finditer(data.decode("latin-1")))
+    return is_private_key(data)
+
+
 def _decoded(text: str) -> bytes:
-    text = "".join(text.split()).rstrip("=")
+    text = "".join(re.sub(r"\\+(?:[nrt]|(?=/))", "", text).split()).rstrip("=")
     try:
         return base64.b64decode(text[: len(text) - (len(text) % 4 == 1)] + "=" * (-len(text) % 4 % 3), validate=True)
     except binascii.Error:
