@@ -13,21 +13,24 @@ from obskit.llm.quality_rules import good_documents
 from obskit.llm.queries import word_tokenizer
 from obskit.llm.secret_scan import mask_secrets
 from obskit.llm.shingle_join import similar_groups
-from obskit.session import stored
+from obskit.session import ROW, numbered, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the voting rules find bad."""
-    return good_documents(docs)
+    """Drop the documents that the voting rules find bad, and number the others' rows for the next stages."""
+    return good_documents(docs).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles.
 
-    Of rows with the same doc_id one stays; rows without a doc_id can't be grouped and stay too."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    The one with the smallest doc_id stays. Rows are told apart by a number of their own, so those
+    with a missing or repeated doc_id are compared like all others."""
+    docs = numbered(docs)
+    groups = similar_groups(docs.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return docs.join(first.select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

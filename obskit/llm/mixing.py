@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from obskit.session import stored
+from obskit.session import ROW, numbered, stored
 
 #: Most copies of a document.
 COPIES = 3
@@ -48,8 +48,13 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     Null and empty texts have no words; a null source is a source of its own. Repeated rows take part
     one by one. Draws depend on the seed and the doc_id alone, so reruns agree. Other columns are
     ignored; an empty table gives no rows."""
+    return _copies(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), seed).drop("row")
+
+
+def _copies(docs: DataFrame, seed: int) -> DataFrame:
+    """What `mix_sources` returns, and the `row` that each document is given with."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size")), "sizes")
+    sized = stored(docs.select("row", "doc_id", "source", size.alias("size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     targets = source_targets(totals.select("source", "source_size"))
     targets = stored(targets.join(totals.select(F.col("source").alias("s"), "documents"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
@@ -64,20 +69,20 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     drawn = _first_up_to(stored(ranked, "ranks"), left)
     out = sized.join(_renamed(targets), F.col("source").eqNullSafe(F.col("of"))).join(drawn, "row", "left")
     copies = (F.col("certain") + F.coalesce("extra", F.lit(0))).cast("long")
-    return out.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    return out.select("row", "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of the mix, each as often as it is taken; rows that share a doc_id share its copies.
+    """The rows of the mix, each as often as it is taken, also if its doc_id is missing or repeated.
 
     Documents without words cost nothing and follow their source's certain copies."""
-    copies = mix_sources(docs, seed).groupBy(F.col("doc_id").alias("of_doc")).agg(F.max("copies").alias("n_copies"))
-    names = [c for c in docs.columns]
-    renamed = docs.toDF(*[f"c{i}" for i in range(len(names))])
-    doc_id = F.col(f"c{names.index('doc_id')}")
-    repeated = renamed.join(copies, doc_id.eqNullSafe(F.col("of_doc"))).where("n_copies > 0")
-    repeated = repeated.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_copies"))))
-    return repeated.select(*renamed.columns).toDF(*names)
+    rows = numbered(docs)
+    copies = _copies(rows.select(F.col(ROW).alias("row"), "doc_id", "source", "text"), seed)
+    copies = copies.where("copies > 0").select(F.col("row").alias(ROW), F.col("copies").alias("n_copies"))
+    names = [c for c in rows.columns if c != ROW]
+    renamed = rows.select(ROW, *[F.col(c).alias(f"c{i}") for i, c in enumerate(names)])
+    repeated = renamed.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_copies"))))
+    return repeated.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)])
 
 
 def _renamed(targets: DataFrame) -> DataFrame:

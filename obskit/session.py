@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,3 +42,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = shared_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+#: Names a row, also where ids are missing or repeated.
+ROW = "stored_row"
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """The same rows with a number in the column ROW, written once so that it never changes.
+
+    A table that has the column already is returned as it is."""
+    return df if ROW in df.columns else stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
