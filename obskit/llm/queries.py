@@ -13,6 +13,7 @@ from obskit.llm.chat_format import speaker_views
 from obskit.llm.language_model import score_documents
 from obskit.llm.mixing import mix_sources
 from obskit.llm.packing import pack_documents
+from obskit.llm.prefix_trie import joined_ids_sha256, prefix_trie
 from obskit.llm.quality_classifier import classify_documents
 from obskit.llm.quality_rules import judge_documents
 from obskit.llm.secret_scan import scan_documents
@@ -87,3 +88,11 @@ def chat_views(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds credentials, and a checksum of those that plain patterns find."""
     return scan_documents(_table(spark, root, "documents")).withColumn("base_sha256", F.sha2("plain", 256)).drop("plain")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, with what sharing it saves and a checksum of those that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    out = nodes.join(joined_ids_sha256(ends), "node", "left")
+    return out.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+                      F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
