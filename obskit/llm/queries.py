@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from obskit.llm.chat_format import speaker_views
 from obskit.llm.language_model import score_documents
+from obskit.llm.line_runs import drop_common_lines
 from obskit.llm.mixing import mix_sources
 from obskit.llm.packing import pack_documents
 from obskit.llm.prefix_trie import joined_ids_sha256, prefix_trie
@@ -96,3 +97,8 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None)
     out = nodes.join(joined_ids_sha256(ends), "node", "left")
     return out.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
                       F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def uncommon_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, as a checksum of what is left."""
+    return drop_common_lines(_table(spark, root, "documents")).withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
