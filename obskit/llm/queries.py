@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from obskit.llm.chat_format import speaker_views
+from obskit.llm.importance_resampling import resample_documents
 from obskit.llm.language_model import score_documents
 from obskit.llm.line_runs import drop_common_lines
 from obskit.llm.mixing import mix_sources
@@ -102,3 +103,8 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None)
 def uncommon_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that ten or more documents share, as a checksum of what is left."""
     return drop_common_lines(_table(spark, root, "documents")).withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the five percent drawn by it."""
+    return resample_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
