@@ -1,9 +1,9 @@
 """Score documents with a hashed maximum-entropy language model learnt from the corpus itself.
 
-Words are the leaves of a tree whose nodes have 32 branches each, with frequent words near the root.
+Words are the leaves of a tree whose nodes have 16 branches each, with frequent words near the root.
 The probability of a word is that of the branches on its way, and each node is a softmax given the two
 words before. The features are the word before, the word two places before (a skip feature) and both
-together; each feature and node is hashed to a row of 32 weights. The tree has as many leaves as the
+together; each feature and node is hashed to a row of 16 weights. The tree has as many leaves as the
 corpus has words. The most frequent ones have a leaf each; the others are dealt over leaves by hash, and
 share theirs by smoothed frequency if they meet. The probabilities of all words, with one for all unknown
 words of a leaf, add up to one.
@@ -29,12 +29,12 @@ from obskit.llm.words import mixed, text_bytes, utf8, word_hashes
 #: Added to every word's count.
 SMOOTHING = 0.1
 #: Branches of each node.
-WIDTH = 32
+WIDTH = 16
 #: Slots of the table of frequent words, and the most words that are put into it.
 SLOTS = 1 << 19
 FREQUENT = 1 << 18
 #: Bytes of text whose tokens make up a shard, and the tokens of one context from which it is split.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 4_000_000
 SPLIT = 1 << 17
 #: Tokens of one gradient step at most, steps of a shard at least, and a step's size.
 STEP = 1 << 13
@@ -45,8 +45,9 @@ TEXTS = 1000
 
 _U = np.uint64
 _END = _U(0x9E3779B97F4A7C15)
-#: What a shard gets of each token; `text` is its place among the texts handled together.
-_TOKEN = np.dtype([("leaf", "u4"), ("one", "u4"), ("two", "u4"), ("text", "u2"), ("training", "?")])
+#: What a shard gets of each token: its leaf and those of the words before it. `text` is its text's place among those handled
+#: together, doubled, and one more in training texts.
+_TOKEN = np.dtype([("one", "u4"), ("two", "u4"), ("leaf", "u4"), ("text", "u2")])
 _SUM = np.dtype([("text", "u2"), ("chance", "f4")])
 _PARTS = "shard long, batch long, data binary"
 
@@ -240,19 +241,32 @@ def _split(known: Vocabulary, shards: int, scale: float):
             shard = (mixed(one + part) % _U(shards)).astype(np.int64)
 
             out = np.empty(len(tokens), _TOKEN)
-            out["leaf"], out["text"] = np.where(held, known.leaf[slot], known.dealt[dealt]), text
-            out["one"], out["two"] = one >> _U(32), two >> _U(32)
-            out["training"] = batch.column("training").to_numpy(zero_copy_only=False)[text]
-            order = np.argsort(shard, kind="stable")
+            out["leaf"] = leaf = np.where(held, known.leaf[slot], known.dealt[dealt])
+            end = leaf[first[1] - 1]
+            out["one"], out["two"] = np.where(position < 1, end, np.roll(leaf, 1)), np.where(position < 2, end, np.roll(leaf, 2))
+            out["text"] = 2 * text + batch.column("training").to_numpy(zero_copy_only=False)[text]
+            # Tokens with equal contexts side by side take far less space.
+            order = np.argsort(shard << 40 | (out["one"] & 0xFFFFF).astype(np.int64) << 20 | out["two"] & 0xFFFFF)
             out, shard = out[order], shard[order]
             begin = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
-            data = [x.tobytes() for x in np.split(out, begin[1:])]
+            data = [_packed(x) for x in np.split(out, begin[1:])]
             yield pa.record_batch([pa.array([-1 - number, *shard[begin].tolist()], pa.int64()), pa.array([number] * (len(begin) + 1), pa.int64()),
                                    pa.array([sink.getvalue().to_pybytes(), *data], pa.binary())], names=["shard", "batch", "data"])
 
     return split
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """The tokens, compressed by the place of the byte: their contexts repeat, and their high bytes are alike."""
+    return pa.compress(np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, _TOKEN.itemsize).T), "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(data.as_buffer()), "zstd") as stream:
+        columns = np.frombuffer(stream.read(), np.uint8).reshape(_TOKEN.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(_TOKEN)[:, 0]
+
+
 def _judge(tree):
     """Learn a shard's weights from its training tokens, then add up the log10 chances of all its tokens by text."""
 
@@ -260,14 +274,14 @@ def _judge(tree):
         if group.column("shard")[0].as_py() < 0:
             return group
         group = group.sort_by("batch")
-        parts = [np.frombuffer(x.as_buffer(), _TOKEN) for x in group.column("data")]
+        parts = [_unpacked(x) for x in group.column("data")]
         tokens = np.concatenate(parts)
-        chance = shard_chances(tree.value, tokens)
-        text = np.repeat(np.arange(len(parts)) * TEXTS, list(map(len, parts))) + tokens["text"]
-        begin = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-        sums = np.empty(len(begin), _SUM)
-        sums["text"], sums["chance"] = text[begin] % TEXTS, np.add.reduceat(chance, begin)
-        data = np.split(sums, np.searchsorted(text[begin], np.arange(1, len(parts)) * TEXTS))
+        chance = np.split(shard_chances(tree.value, tokens), np.cumsum(list(map(len, parts)))[:-1])
+        data = []
+        for part, chances in zip(parts, chance):
+            sums = np.bincount(part["text"] >> 1, chances, TEXTS)
+            held = np.flatnonzero(sums)
+            data.append(np.rec.fromarrays([held, sums[held]], _SUM))
         return pa.table({"shard": group.column("shard"), "batch": group.column("batch"), "data": pa.array([x.tobytes() for x in data], pa.binary())})
 
     return judge
@@ -288,7 +302,7 @@ def shard_chances(tree: Tree, tokens: np.ndarray) -> np.ndarray:
     Equal tokens in equal contexts are worked on once. Their hashes put them in a random order."""
     one, two = tokens["one"].astype(_U), tokens["two"].astype(_U)
     _, first, same = np.unique(mixed(mixed(one << _U(32) | two) + tokens["leaf"]), return_index=True, return_inverse=True)
-    times = np.bincount(same, tokens["training"]).astype(np.float32)
+    times = np.bincount(same, tokens["text"] & 1).astype(np.float32)
     leaf, one, two = tokens["leaf"][first], one[first], two[first]
     features = np.stack([mixed(one + _U(1 << 32)), mixed(two + _U(2 << 32)), mixed(one << _U(32) | two)])
     bits = max(10, len(first).bit_length())
@@ -315,12 +329,11 @@ def shard_chances(tree: Tree, tokens: np.ndarray) -> np.ndarray:
 
 
 def _softmax(weights: np.ndarray, start: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    x = start + weights[rows[0]]
+    x = start + weights.take(rows[0], 0)
     for row in rows[1:]:
-        x += weights[row]
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+        x += weights.take(row, 0)
+    np.exp(np.minimum(x, 80, out=x), out=x)
+    x /= np.maximum(x.sum(axis=1, keepdims=True), 1e-30)
     return x
 
 
@@ -334,9 +347,10 @@ def _step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, start: np.
         row = row[order]
         begin = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         row = row[begin]
-        change = np.add.reduceat(gradient[order], begin, axis=0)
+        change = np.add.reduceat(gradient.take(order, 0), begin, axis=0)
         squares[row] += np.einsum("ij,ij->i", change, change)
-        weights[row] -= RATE * change / np.sqrt(squares[row])[:, None]
+        change *= (RATE / np.sqrt(squares[row]))[:, None]
+        weights[row] = weights.take(row, 0) - change
 
 
 def _rare(tokens: np.ndarray, held: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -56,7 +56,7 @@ class LineRuns:
     def common_lines(self) -> DataFrame:
         """The hashes of all lines that occur in enough documents, each once, after at least one batch."""
         self.levels = [[self._compacted([run for level in self.levels for run in level])]]
-        return reduce(DataFrame.union, self.common).distinct()
+        return stored(reduce(DataFrame.union, self.common).distinct(), "common-lines")
 
 
 def drop_common_lines(docs: DataFrame, documents: int = 10, characters: int = 1) -> DataFrame:

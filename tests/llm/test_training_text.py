@@ -104,7 +104,7 @@ def test_word_tree_gives_short_ways_to_common_words():
     assert np.allclose(np.exp(chance), mass / mass.sum(), rtol=1e-3)
     depth = np.bincount(of)
     assert depth[np.argmax(mass)] == depth.min() and len(set(zip(node.tolist(), branch.tolist()))) >= 5000
-    assert [len(grow_tree(np.ones(n))[0].start) for n in (1, 2, 32, 33)] == [1, 1, 1, 2]
+    assert [len(grow_tree(np.ones(n))[0].start) for n in (1, 2, 16, 17)] == [1, 1, 1, 2]
 
 
 def test_quality_measures_and_verdicts(documents, nothing):
