@@ -6,9 +6,10 @@ files on storage (:func:`read_text_lines`) or from a table that already holds de
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import re
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
@@ -35,14 +36,16 @@ def qualified_root(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
+def relative_path(root: str) -> Column:
+    """The path, relative to the qualified ``root``, of the file that a row was read from (decoded)."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "^" + re.escape(root) + "/?", ""))
+
+
 def with_file_columns(text: DataFrame, root: str) -> DataFrame:
     """From a text read (batch or stream): the file path relative to ``root`` (decoded), the
     split start, the modification time and the line."""
-    import re
-
-    rel = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "^" + re.escape(root) + "/?", ""))
     return text.select(
-        rel.alias("file_path"),
+        relative_path(root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
@@ -50,10 +53,12 @@ def with_file_columns(text: DataFrame, root: str) -> DataFrame:
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Add 1-based line numbers per file to rows read in file order (see read_text_lines)."""
+    """Add 1-based line numbers per file to rows read in file order (see read_text_lines). Rows that
+    were stored since then bring their order in ``_pos``."""
     from pyspark.sql import Window
 
-    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
+    if "_pos" not in raw.columns:
+        raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

@@ -27,9 +27,9 @@ STATION_COLUMNS = ["date"] + FEATURES + [SOLAR]
 
 
 def station_lines(lines: DataFrame) -> DataFrame:
-    """Lines of station files: paths ending '.csv' outside any '_stats' folder."""
+    """Lines of station files: paths ending '.csv', also compressed, outside any '_stats' folder."""
     path = F.col("file_path")
-    return lines.filter(path.endswith(".csv") & ~path.rlike(r"(^|/)_stats/"))
+    return lines.filter(path.rlike(r"\.csv(\.gz|\.bz2)?$") & ~path.rlike(r"(^|/)_stats/"))
 
 
 def _count(s: Column, d: str) -> Column:
