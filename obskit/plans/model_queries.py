@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obskit.features import DEFAULT_SEED, FEATURES, K_CANDIDATES
 from obskit.operators import clean, evaluate, kmeans, sampling
+from obskit.operators.kmeans_sweep import lloyd_sweep, silhouettes
 from obskit.operators.vector_kmeans import lloyd_vectors
 from obskit.session import work_dir
 from obskit.sources.tables import read_table
@@ -89,22 +90,17 @@ def cluster_sizes_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lloyd_sweep_scores(points: DataFrame, ks=K_CANDIDATES, order_by: str = "row_id") -> list[tuple[int, float | None]]:
-    """Silhouette per k of deterministic Lloyd fits seeded with the rows first in ``order_by``.
-    The points are persisted once for every k."""
-    pts = points.persist(StorageLevel.MEMORY_AND_DISK)
+    """Silhouette per k of deterministic Lloyd fits seeded with the rows first in ``order_by``; None for a k
+    with too few rows, with a cluster that loses all its points, or with fewer than two clusters.
+    The points are persisted once, and all k share every pass over them."""
+    pts = points.select(order_by, *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = pts.orderBy(order_by).limit(max(ks)).select(*FEATURES).collect()
-
-        def fit_and_label(k: int) -> DataFrame:
-            if len(first) < k:
-                raise kmeans.NotEnoughSeedsError(f"need {k} seed rows, found {len(first)}")
-            seeds = [[float(r[c]) for c in FEATURES] for r in first[:k]]
-            result = kmeans.lloyd(pts, FEATURES, seeds, max_iter=20, tol=1e-3)
-            return kmeans.assign(pts, FEATURES, result.centers, result.ids)
-
-        return evaluate.sweep_k(ks, fit_and_label, FEATURES)
+        first = [list(r) for r in pts.orderBy(order_by).limit(max(ks)).select(*FEATURES).collect()]
+        runs = lloyd_sweep(pts.select(*FEATURES), {k: first[:k] for k in ks if len(first) >= k}, max_iter=20, tol=1e-3)
+        scores = silhouettes(pts.select(*FEATURES), {k: run.centers for k, run in runs.items() if run})
     finally:
         pts.unpersist()
+    return [(k, scores.get(k)) for k in ks]
 
 
 def k_sweep_lloyd(spark: SparkSession, root: str) -> DataFrame:
