@@ -18,7 +18,8 @@ from obskit.features import (
     HUMIDITY_PERCENT_THRESHOLD,
 )
 from obskit.functions.columns import clamp, log1p_nonneg, missing, to_null
-from obskit.operators.order_statistics import discrete_rank, order_statistics
+from obskit.operators.order_statistics import Range, discrete_rank, order_statistics, values_at_ranks
+from obskit.session import stored
 
 
 def double_columns(df: DataFrame) -> list[str]:
@@ -161,24 +162,69 @@ def trim_quantiles(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: flo
     survived the previous trims (a null drops the row). Returns the rows left and a report
     ``(step, column, q_low, q_high, rows_removed, rows_left)``.
 
-    Each step aggregates the already-filtered input (once for a sketch, about three times for
-    exact bounds), so callers should pass a persisted DataFrame. The bounds re-enter the plan as
-    literals.
+    Exact bounds (``rel_error=0``) take two passes over the input: one names a wide middle of every column by a
+    sketch, the other sets aside the rows outside any of them. Only those can be trimmed, so the steps work on them
+    and count the others. Where earlier trims took more of a column's end than was set aside, the survivors are
+    divided again. A sketch step aggregates the filtered input, so callers should then pass a persisted
+    DataFrame. The bounds re-enter the plan as literals.
     """
-    current = df
+    outer, middle, edges = None, 0, {}
+    kept = F.lit(True)
     bounds, rows = [], []
-    for c in cols:
-        n, q_low, q_high = quantile_bounds(current, c, lo, hi, rel_error)
+    for i, c in enumerate(cols):
+        if rel_error:
+            found = quantile_bounds(df.where(kept), c, lo, hi, rel_error)
+        else:
+            found = _outer_bounds(outer, middle, c, edges[c], lo, hi) if i else None
+            if not found:
+                outer, middle, edges = _outer_rows(df.where(kept), cols[i:], lo, hi)
+                found = _outer_bounds(outer, middle, c, edges[c], lo, hi)
+        n, q_low, q_high = found
         rows.append(n)
         bounds.append((c, q_low, q_high))
-        inside = F.lit(False) if q_low is None else F.col(c).between(F.lit(float(q_low)), F.lit(float(q_high)))
-        current = current.filter(inside)
-    rows.append(current.count())
+        inside = F.lit(False) if q_low is None else F.coalesce(F.col(c).between(F.lit(float(q_low)), F.lit(float(q_high))), F.lit(False))
+        kept = kept & inside
+        outer = None if outer is None else outer.where(inside)
+    current = df.where(kept)
+    rows.append(current.count() if outer is None else middle + outer.count())
     report = [(i + 1, *b, rows[i] - rows[i + 1], rows[i + 1]) for i, b in enumerate(bounds)]
     schema = "step int, column string, q_low double, q_high double, rows_removed bigint, rows_left bigint"
     return current, df.sparkSession.createDataFrame(report, schema)
 
 
+#: How much of each end is set aside for exact trims, as a multiple of what one trim removes.
+_ASIDE = 2.5
+
+
+def _outer_rows(df: DataFrame, cols: Sequence[str], lo: float, hi: float) -> tuple[DataFrame, int, dict[str, tuple[float, ...] | None]]:
+    """The rows with a null or a value outside the middle of a column, the number of all others, and
+    for each column with values the ranges in which its bounds should lie: low from, to, high from, to."""
+    near = [lo / 2, min(0.5, _ASIDE * lo), max(0.5, 1 - _ASIDE * (1 - hi)), (1 + hi) / 2]
+    values = df.select(*(F.col(c).cast("double").alias(c) for c in cols))
+    first = values.agg(F.count(F.lit(1)), *(F.percentile_approx(c, near) for c in cols)).collect()[0]
+    edges = {c: tuple(e) if e else None for c, e in zip(cols, first[1:])}
+    within = F.lit(True)
+    for c, e in edges.items():
+        within = within & ((F.col(c) > e[1]) & (F.col(c) < e[2]) if e else F.lit(False))
+    outer = stored(values.where(~F.coalesce(within, F.lit(False))), "outer-rows")
+    return outer, first[0] - outer.count(), edges
+
+
+def _outer_bounds(outer: DataFrame, middle: int, col: str, edges: tuple[float, ...] | None, lo: float, hi: float) -> tuple[int, float | None, float | None] | None:
+    """As :func:`quantile_bounds`, from the rows set aside; None if a bound lies in the middle of the column,
+    where rows are missing."""
+    rows, n = outer.agg(F.count(F.lit(1)), F.count(col)).collect()[0]
+    if not edges or not n + middle:
+        return rows + middle, None, None
+    low, high = discrete_rank(n + middle, lo), discrete_rank(n + middle, hi) - middle
+    if not 1 <= low <= n or not 1 <= high <= n:
+        return None
+    ends = Range(col, *edges[:2]), Range(col, *edges[2:])
+    wanted = {ends[0]: {low}, ends[1]: {high}} if ends[0] != ends[1] else {ends[0]: {low, high}}
+    found = values_at_ranks(outer, wanted)[col]
+    return (rows + middle, found[low], found[high]) if found[low] <= edges[1] and found[high] >= edges[2] else None
+
+
 def zscore_columns(stats: Mapping[str, tuple[float, float]]) -> dict:
     """{column: (x - mean) / std} for each column with statistics."""
     return {c: (F.col(c) - F.lit(float(m))) / F.lit(float(s)) for c, (m, s) in stats.items()}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +66,12 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], interpolated: Sequence[f
     def ranks(n: int) -> set[int]:
         return {discrete_rank(n, p) for p in discrete}.union(*(interpolated_ranks(n, p) for p in interpolated))
 
-    _, found = order_statistics(df, cols, sorted({*interpolated, *discrete}), ranks)
+    # Kept, as each of several passes would otherwise make the values anew, once for every range.
+    values = df.select(*(F.col(c).cast("double").alias(c) for c in cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, found = order_statistics(values, cols, sorted({*interpolated, *discrete}), ranks)
+    finally:
+        values.unpersist()
     rows = []
     for c in cols:
         n, at = found[c]

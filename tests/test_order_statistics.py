@@ -57,3 +57,34 @@ def test_a_column_without_values_leaves_no_rows(spark):
     df = spark.createDataFrame([(None,)], "a double")
     kept, report = clean.trim_quantiles(df, ["a"], rel_error=0)
     assert kept.count() == 0 and tuple(report.collect()[0]) == (1, "a", None, None, 1, 0)
+
+
+def plain_trims(rows, width):
+    """Trim one column after the other to its discrete 1st and 99th percentile."""
+    report = []
+    for c in range(width):
+        values = sorted(r[c] for r in rows if r[c] is not None)
+        low, high = (values[max(1, math.ceil(len(values) * p)) - 1] for p in (0.01, 0.99))
+        left = [r for r in rows if r[c] is not None and low <= r[c] <= high]
+        report.append((c + 1, "abc"[c], low, high, len(rows) - len(left), len(left)))
+        rows = left
+    return rows, report
+
+
+@pytest.mark.parametrize("kind", ["apart", "together", "equal", "few", "shared ends"])
+def test_trims_equal_sorted_lists(spark, kind):
+    draw = random.Random(kind)
+    make = {
+        "apart": lambda: tuple(draw.gauss(0, 1) for _ in "abc"),
+        "together": lambda: (x := draw.gauss(0, 1), x + draw.gauss(0, 0.01), -x),  # trims remove the same rows
+        "equal": lambda: (1.0, float(draw.random() < 0.5), draw.choice([None, 3.0])),
+        "few": lambda: tuple(draw.gauss(0, 1) for _ in "abc"),
+        # Each trim takes the low end of the next column too, more than is set aside of it.
+        "shared ends": lambda: (x := draw.random(), x if x < 0.5 else -x, abs(x - 0.985)),
+    }[kind]
+    rows = [make() for _ in range(7 if kind == "few" else 4000)] + [(None, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    kept, report = clean.trim_quantiles(df, ["a", "b", "c"], rel_error=0)
+    want, steps = plain_trims(rows, 3)
+    assert [tuple(r) for r in report.collect()] == steps
+    assert sorted(map(tuple, kept.collect())) == sorted(want)
