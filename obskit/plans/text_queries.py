@@ -150,18 +150,9 @@ def lloyd_resume(spark: SparkSession, root: str) -> DataFrame:
 def centroid_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write each saved centroid set as tab-and-comma text to its own output, read it back."""
     sets = read_table(spark, root, "centroid_sets").dropDuplicates(["set_name", "cluster"])
-    out = work_dir(spark, "centroid-text")
-    names = [r["set_name"] for r in sets.select("set_name").distinct().collect()]
-    parts = []
-    for name in sorted(names):
-        path = f"{out}/{name}"
-        files.save_centroids(sets.filter(F.col("set_name") == name), FEATURES, path)
-        back = files.load_centroids(spark, path, FEATURES).withColumn("set_name", F.lit(name))
-        parts.append(back)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.select("set_name", "cluster", "line", *FEATURES)
+    out = shared_folder(spark, "centroid-text")
+    files.save_centroid_sets(sets, FEATURES, out)
+    return files.load_centroid_sets(spark, out, FEATURES).select("set_name", "cluster", "line", *FEATURES)
 
 
 def audit_etl_from_files(spark: SparkSession, root: str) -> DataFrame:

@@ -123,3 +123,12 @@ def test_centroid_text_roundtrip(spark):
     files.save_centroids(df, FEATURES, path)
     back = sorted(tuple(r)[:9] for r in files.load_centroids(spark, path, FEATURES).collect())
     assert back == sorted(vals)
+
+
+def test_centroid_sets_share_one_write_and_read(spark, tmp_path):
+    sets = [("007", 0, 0.1, 1e-300), ("007", 1, -0.0, 1 / 3), ("a/b = c", 0, 5e-324, 1.7976931348623157e308), ("7", 3, 2.0, 4.0)]
+    frame = spark.createDataFrame(sets, "set_name string, cluster int, x double, y double").repartition(4)
+    files.save_centroid_sets(frame, ["x", "y"], str(tmp_path / "sets"))
+    back = files.load_centroid_sets(spark, str(tmp_path / "sets"), ["x", "y"])
+    assert sorted(map(tuple, back.drop("line").collect())) == sorted(sets)
+    assert len(list((tmp_path / "sets").glob("*/part-*"))) == 3
