@@ -18,7 +18,7 @@ from obskit.features import (
     HUMIDITY_PERCENT_THRESHOLD,
 )
 from obskit.functions.columns import clamp, log1p_nonneg, missing, to_null
-from obskit.operators.order_statistics import Range, discrete_rank, order_statistics, values_at_ranks
+from obskit.operators.order_statistics import Range, discrete_rank, group_quantiles, order_statistics, values_at_ranks
 from obskit.session import stored
 
 
@@ -47,18 +47,10 @@ def humidity_scale(df: DataFrame, col: str = "relative_humidity", by: str = "sou
     """Per group: number of present values, their interpolated ``q`` quantile, and whether it
     exceeds ``threshold`` (the group writes humidity as a percentage).
 
-    Missing values must already be null. ``percentile`` aggregates partially on the map side
-    (a value-to-count map per task), so a hot file is combined across many tasks before the
-    final merge, whose memory is bounded by the file's distinct values, not its rows.
+    Missing values must already be null. No task holds a whole group or its distinct values.
     """
-    return (
-        df.groupBy(by)
-        .agg(
-            F.count(col).alias("n_values"),
-            F.percentile(F.col(col), F.lit(q)).alias("p99"),
-        )
-        .withColumn("is_percent", F.coalesce(F.col("p99") > F.lit(threshold), F.lit(False)))
-    )
+    found = group_quantiles(df, by, col, q).withColumnsRenamed({"n": "n_values", "quantile": "p99"})
+    return found.withColumn("is_percent", F.coalesce(F.col("p99") > F.lit(threshold), F.lit(False)))
 
 
 def writes_percent(col: str, q: float = HUMIDITY_PERCENT_QUANTILE,

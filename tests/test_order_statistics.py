@@ -4,9 +4,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from obskit.operators import clean, stats
-from obskit.operators.order_statistics import order_statistics
+from obskit.operators.order_statistics import group_quantiles, order_statistics
 
 
 def every_rank(n):
@@ -88,3 +89,16 @@ def test_trims_equal_sorted_lists(spark, kind):
     want, steps = plain_trims(rows, 3)
     assert [tuple(r) for r in report.collect()] == steps
     assert sorted(map(tuple, kept.collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("p", [0.0, 0.5, 0.99, 1.0])
+def test_group_quantiles_equal_the_built_in_aggregate(spark, p):
+    draw = random.Random(p)
+    rows = [("hot", draw.choice([draw.random(), 0.5])) for _ in range(3000)]
+    rows += [(g, draw.choice([None, draw.gauss(0, 9)])) for g in [None, *"abcdefgh"] for _ in range(draw.randrange(1, 9))] + [("none", None), ("one", 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    want = df.groupBy("g").agg(F.count("x"), F.percentile("x", F.lit(p))).collect()
+    got = {r["g"]: r for r in group_quantiles(df, "g", "x", p).collect()}
+    assert len(got) == len(want)
+    for g, n, x in want:
+        assert got[g]["n"] == n and (got[g]["quantile"] == x or got[g]["quantile"] == pytest.approx(x, rel=1e-12))
