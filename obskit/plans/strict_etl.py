@@ -17,6 +17,7 @@ from obskit.features import FEATURES
 from obskit.functions.columns import decimal_or_null, missing
 from obskit.operators import stats
 from obskit.plans.cleaning import strict_steps
+from obskit.session import stored
 from obskit.sinks import files
 from obskit.sources import station_csv
 from obskit.sources.lines import read_text_lines
@@ -28,7 +29,9 @@ def strict_flagged(lines: DataFrame) -> DataFrame:
     """Rows of files with all features, after the per-row strict rules, flagged
     ``_inverted`` and ``_incomplete``; features narrowed to float."""
     raw = station_csv.typed_rows(lines, "slug", FEATURES, delimiter=",", require=FEATURES)
-    typed = raw.withColumns({c: decimal_or_null(F.col(c)) for c in FEATURES})
+    # The explode of one value keeps the optimizer from repeating the parse in every rule.
+    numbers = F.struct(*(decimal_or_null(F.col(c)).alias(c) for c in FEATURES))
+    typed = raw.select("source_file", "line_no", F.explode(F.array(numbers)).alias("_n")).select("source_file", "line_no", "_n.*")
     steps = strict_steps(typed)
     incomplete = None
     for c in FEATURES:
@@ -38,9 +41,12 @@ def strict_flagged(lines: DataFrame) -> DataFrame:
         {c: F.col(c).cast("float") for c in FEATURES})
 
 
+def unflagged(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(~F.col("_inverted") & ~F.col("_incomplete")).select("source_file", "line_no", *FEATURES)
+
+
 def strict_kept(lines: DataFrame) -> DataFrame:
-    return strict_flagged(lines).filter(~F.col("_inverted") & ~F.col("_incomplete")).select(
-        "source_file", "line_no", *FEATURES)
+    return unflagged(strict_flagged(lines))
 
 
 def strict_stats(kept: DataFrame) -> DataFrame:
@@ -67,15 +73,19 @@ def strict_zscores(kept: DataFrame, st: dict) -> DataFrame:
 
 
 def strict_etl(lines: DataFrame) -> DataFrame:
-    kept = strict_kept(lines)
+    """The z-scored rows; the lines are parsed once, and the kept rows stored for the statistics and the result."""
+    kept = stored(strict_kept(lines), "strict-rows")
     return strict_zscores(kept, stats.stats_dict(strict_stats(kept)))
 
 
 def strict_rejections(lines: DataFrame) -> DataFrame:
     """Rows lost per first failed rule: inverted pair, incomplete, outlier."""
-    flagged = strict_flagged(lines)
-    kept = flagged.filter(~F.col("_inverted") & ~F.col("_incomplete"))
-    st = stats.stats_dict(strict_stats(kept))
+    flagged = stored(strict_flagged(lines), "strict-rows")
+    return rejections(flagged, stats.stats_dict(strict_stats(unflagged(flagged))))
+
+
+def rejections(flagged: DataFrame, st: dict) -> DataFrame:
+    """As :func:`strict_rejections`, from flagged rows and the statistics of those that are kept."""
     reason = stats.first_reason([("inverted_temperature", F.col("_inverted")),
                                  ("incomplete", F.col("_incomplete")),
                                  ("outlier_z", _outlier(st))], default="kept")
@@ -112,12 +122,12 @@ def strict_etl_job(spark: SparkSession, input_root: str, output_root: str) -> St
     """Read every ``*.csv`` under ``input_root`` (``_stats`` ignored), write ``_stats/mean.csv``
     and ``_stats/std.csv``, and one headed ``.ml.csv`` output per source file under ``points/``.
     A rerun replaces earlier outputs. Returns the statistics and the rejections per reason."""
-    lines = read_text_lines(spark, input_root, glob="*.csv")
-    kept = strict_kept(lines)
+    flagged = stored(strict_flagged(read_text_lines(spark, input_root, glob="*.csv")), "strict-rows")
+    kept = unflagged(flagged)
     st_frame = strict_stats(kept)
     st = stats.stats_dict(st_frame)
     stats_path = f"{output_root}/_stats"
     files.write_stats_csv(st_frame, stats_path)
     points_path = f"{output_root}/points"
     write_point_files(strict_zscores(kept, st), points_path)
-    return StrictEtlOutput(points_path, stats_path, st_frame, strict_rejections(lines))
+    return StrictEtlOutput(points_path, stats_path, st_frame, rejections(flagged, st))
