@@ -171,8 +171,9 @@ def test_speakers_take_turns_as_assistant(spark):
     # Made-up dialogue of three speakers, with a repeated row and missing values.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, None), (2, 0, "system", "x"), (3, None, "ann", "late"), (3, 300, "ann", "b")]
     rows = speaker_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    views = {(r["conv_id"], r["speaker"], max(r["part"], -1)): r for r in rows}
-    assert set(views) == {(1, "ann", 0), (1, "bob", 0), (1, "unknown", 0), (3, "ann", 1), (3, "ann", -1)}
+    views = {(r["conv_id"], r["speaker"], r["part"]): r for r in rows}
+    assert set(views) == {(1, "ann", 0), (1, "bob", 0), (1, "unknown", 0), (3, "ann", 0)}
+    assert views[3, "ann", 0]["text"] == "<|im_start|>assistant\nb<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n"
     bob = views[1, "bob", 0]
     assert bob["text"] == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
                            "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
