@@ -2,8 +2,8 @@
 
 Every dimension is a term, and its values over a shard of vectors are the term's postings. For each
 query, a term's bound is the most that it can add within the shard. The terms with the widest
-spread are essential: their postings are traversed for all vectors. The others are probed only for
-vectors whose sum so far, with the bounds of all terms left, can still reach the query's best
+spread are essential, as few as it takes that no vector can reach the query's k-th score so far by the
+others alone: their postings are traversed for all vectors. The others are probed only for vectors whose sum so far, with the bounds of all terms left, can still reach the query's best
 results. Each task takes one shard and one block of queries; the shards' results are merged."""
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 #: Vectors of a shard and queries of a block.
 SHARD = 1 << 14
 BLOCK = 1 << 12
-#: Terms that are traversed for all vectors, and that are probed at a time afterwards.
-ESSENTIAL = 24
+#: Vectors that give each query its first k-th score, and terms that are probed at a time.
+FIRST = 512
 PROBED = 8
 SCALE = 256
 
@@ -74,17 +74,20 @@ class Shard:
 
     def best(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the k best vectors, best first."""
-        bound = np.maximum(query * self.low, query * self.high)
-        terms = np.argsort(np.minimum(query * self.low, query * self.high) - bound, kind="stable")
-        left = bound.sum() - np.cumsum(bound[terms])  # after each term, what the later ones can add at most
-        essential = terms[:ESSENTIAL]
-        sums = query[essential] @ self.postings[essential]
+        low, high = np.minimum(query * self.low, query * self.high), np.maximum(query * self.low, query * self.high)
+        terms = np.argsort(low - high, kind="stable")
+        left = high.sum() - np.cumsum(high[terms])  # after each term, what the later ones can add at most
         others = np.flatnonzero(self.ids != own)
-        sums = sums[others]
-        # The vectors that lead so far give a score that the k-th result reaches at least.
-        lead = others[np.argpartition(-sums, k - 1)[:k]] if len(others) > k else others
-        least = (query @ self.postings[:, lead]).min(initial=np.iinfo(np.int64).max) if len(lead) == k else np.iinfo(np.int64).min
-        for i in range(ESSENTIAL, len(terms) + PROBED, PROBED):
+        least = self._kth(query, others[:FIRST], k)
+        # A vector that adds no more than it must in these terms stays below the k-th score, whatever the rest adds.
+        beaten = np.flatnonzero(np.cumsum(low[terms]) + left < least)
+        split = beaten[0] + 1 if len(beaten) else len(terms)
+        essential = terms[:split]
+        sums = (query[essential] @ self.postings[essential])[others]
+        # The vectors that lead so far may raise the k-th score.
+        if len(others) > k:
+            least = max(least, self._kth(query, others[np.argpartition(-sums, k - 1)[:k]], k))
+        for i in range(split, len(terms) + PROBED, PROBED):
             done = min(i, len(terms))
             near = sums + (left[done - 1] if done else 0) >= least
             others, sums = others[near], sums[near]
@@ -92,3 +95,8 @@ class Shard:
             sums = sums + query[probed] @ self.postings[np.ix_(probed, others)]
         order = np.lexsort((others, -sums))[:k]
         return others[order], sums[order]
+
+    def _kth(self, query: np.ndarray, at: np.ndarray, k: int) -> int:
+        """The k-th best score of these vectors, which the final one reaches at least."""
+        scores = query @ self.postings[:, at]
+        return np.partition(scores, -k)[-k] if len(scores) >= k else np.iinfo(np.int64).min

@@ -4,9 +4,10 @@ import gzip
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from obskit.llm.top_k_search import nearest_vectors
+from obskit.llm.top_k_search import Shard, nearest_vectors
 from obskit.llm.web_archive import archive_pages, inflated, record_bytes, split_records
 
 
@@ -27,6 +28,18 @@ def test_nearest_equal_all_products(spark):
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_of_a_large_shard_is_exact():
+    rng = np.random.default_rng(4)
+    vectors = np.floor(256 * rng.normal(0, 0.3, (3000, 48)) * np.geomspace(1, 0.01, 48)).astype(np.int64)
+    vectors[100:140] = vectors[99]
+    shard = Shard(np.arange(3000) // 2, vectors)
+    for i in range(0, 3000, 97):
+        own = i // 2
+        best = sorted((-score, at) for at, score in enumerate((vectors @ vectors[i]).tolist()) if at // 2 != own)[:5]
+        at, scores = shard.best(vectors[i], 5, own)
+        assert [(-s, a) for a, s in zip(at.tolist(), scores.tolist())] == best
+
+
 def test_archived_pages(spark):
     long = "<p>é</p>" * 200
     pages = [(1, "http://a/ b\r\n", long), (2, None, long), (3, "u", long + "x"), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (2, None, long), (7, "u", "\r\n\r\n" * 300)]
