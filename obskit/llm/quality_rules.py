@@ -19,32 +19,34 @@ from obskit.session import stored
 _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
 #: A document stays if it is good with at least this probability.
-LEAST = 0.9
-#: No rule votes bad on more than this share of good documents; rules are set to be that careful.
-MISTAKES = 0.01
+LEAST = 0.5
 #: How much the starting belief about a rule counts, against all documents.
 BELIEF = 0.25
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Bad from `bad` on, good up to `good`, no vote in between."""
+    """Bad from `bad` on, good up to `good`, no vote in between.
+
+    `mistakes` is the largest share of good documents on which it votes bad. One bad vote of a rule with few
+    mistakes is enough to drop a document; that of a careless rule can be outvoted."""
 
     name: str
     measure: str
     good: float
     bad: float
+    mistakes: float = 0.01
 
 
 #: `measure` is an SQL expression over the text's measures.
 RULES = (
     Rule("too short", "-n_words", -30, -9.5),
-    Rule("odd word length", "abs(word_chars / nullif(n_words, 0) - 7)", 3.5, 6),
-    Rule("symbols in place of words", "n_symbols / nullif(n_words, 0)", 0.05, 0.25),
+    Rule("odd word length", "abs(word_chars / nullif(n_words, 0) - 7)", 3.5, 6, mistakes=0.03),
+    Rule("symbols in place of words", "n_symbols / nullif(n_words, 0)", 0.05, 0.25, mistakes=0.001),
     Rule("lines repeated", "n_dup_lines / nullif(n_lines, 0)", 0.3, 0.5),
     Rule("phrases repeated", "n_repeat_words / nullif(n_words, 0)", 0.15, 0.2),
     Rule("capitals throughout", "n_capitals / nullif(word_chars, 0)", 0.15, 0.4),
-    Rule("shouting", "n_exclamations / nullif(n_words, 0)", 0.05, 0.3),
+    Rule("shouting", "n_exclamations / nullif(n_words, 0)", 0.05, 0.3, mistakes=0.03),
 )
 
 
@@ -110,21 +112,21 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> tuple[float, list[l
 
     Each rule keeps some of the belief it starts with, so that it can't turn round on a corpus in
     which nearly all documents are alike."""
-    belief = [(0.25, MISTAKES), (0.1, 0.09), (0.65, 0.9)]
+    beliefs = [[(0.25, rule.mistakes), (0.1, 0.1 - rule.mistakes), (0.65, 0.9)] for rule in RULES]
     total = max(1, sum(patterns.values()))
     weight = BELIEF * total + 1
-    share, rates = 0.8, [list(belief) for _ in RULES]
+    share, rates = 0.8, [list(belief) for belief in beliefs]
     for _ in range(rounds):
         good = {p: _posterior(p, share, rates) for p in patterns}
         sides = [sum(n * (1 - good[p]) for p, n in patterns.items()), sum(n * good[p] for p, n in patterns.items())]
         share = (sides[1] + 0.8 * weight) / (total + weight) if patterns else share
         for j in range(len(RULES)):
-            seen = [[weight * belief[v][y] for y in (0, 1)] for v in range(3)]
+            seen = [[weight * beliefs[j][v][y] for y in (0, 1)] for v in range(3)]
             for p, n in patterns.items():
                 seen[int(p[j])][0] += n * (1 - good[p])
                 seen[int(p[j])][1] += n * good[p]
             rates[j] = [(seen[v][0] / (sides[0] + weight), seen[v][1] / (sides[1] + weight)) for v in range(3)]
-            rates[j][0] = (rates[j][0][0], min(MISTAKES, rates[j][0][1]))
+            rates[j][0] = (rates[j][0][0], min(RULES[j].mistakes, rates[j][0][1]))
     return share, rates
 
 
