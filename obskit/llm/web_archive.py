@@ -188,12 +188,21 @@ def _spread(paths: DataFrame) -> DataFrame:
     return paths.repartition(max(1, paths.sparkSession.sparkContext.defaultParallelism * 4))
 
 
+def arrow_address(path: str) -> str:
+    """The path as Arrow spells it: Spark's names for S3 storage (s3a, s3n) are all s3 there.
+
+    Arrow takes credentials and region from the environment or the machine's role, not from Spark's settings; for
+    hdfs:// addresses every executor needs libhdfs."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
+
+
 def _open(path: str) -> pa.NativeFile:
-    files, name = FileSystem.from_uri(path)
+    files, name = FileSystem.from_uri(arrow_address(path))
     return files.open_input_stream(name, compression=None)
 
 
 def _create(path: str) -> pa.NativeFile:
-    files, name = FileSystem.from_uri(path)
+    files, name = FileSystem.from_uri(arrow_address(path))
     files.create_dir(name.rpartition("/")[0], recursive=True)
     return files.open_output_stream(name, compression=None)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from obskit.llm.top_k_search import Shard, nearest_vectors
-from obskit.llm.web_archive import archive_pages, inflated, record_bytes, split_records
+from obskit.llm.web_archive import archive_pages, arrow_address, inflated, record_bytes, split_records
 
 
 def test_nearest_equal_all_products(spark):
@@ -55,3 +55,7 @@ def test_whole_file_streams_split_into_records():
     for file in (gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))):
         chunks = (file[i : i + 777] for i in range(0, len(file), 777))
         assert list(split_records(inflated(chunks))) == records
+
+
+def test_storage_addresses():
+    assert [arrow_address(p) for p in ("s3a://b/c d", "s3://b/c", "file:///s3a/x", "/x")] == ["s3://b/c d", "s3://b/c", "file:///s3a/x", "/x"]
