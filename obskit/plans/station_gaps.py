@@ -17,6 +17,8 @@ from obskit.sources.tables import read_table
 EARTH_KM = 6371.0
 #: Stations expected within reach of each other in the first search, and how much further each later one reaches.
 _NEARBY, _FURTHER = 4, 4
+#: Gaps that are few enough to be sent to every task instead of dealing out all readings again.
+_FEW = 20_000
 _KEY = ["obs_date", "feature"]
 
 
@@ -46,25 +48,26 @@ def nearest_readings(asked: DataFrame, readings: DataFrame, places: DataFrame) -
     with ``donor_file`` and ``distance_km``. Ties (to the millimetre) go to the first donor by name.
 
     ``readings`` holds ``(source_file, obs_date, feature, value)`` and ``places`` one row per station. The sphere is cut into
-    cubes, and only stations in the same or a neighbouring cube are compared. What is still open, or could have a
+    cubes, and only stations in the eight cubes around a gap's station are compared. What is still open, or could have a
     nearer donor outside, is searched again in larger cubes, up to the whole sphere. The first cubes are the smaller the
     more stations there are, so the work per reading doesn't grow with their number."""
     places = stored(_on_sphere(places), "station-places")
     donors = stored(readings.join(places, "source_file"), "donors")
     open_ = stored(asked.join(places, "source_file"), "open-gaps")
-    edge = math.sqrt(4 * math.pi * _NEARBY / max(1, places.count()))
+    reach = math.sqrt(4 * math.pi * _NEARBY / max(1, places.count()))
     found: list[DataFrame] = []
-    while not open_.isEmpty():
-        whole = edge >= 1
-        best = stored(_nearest_in_reach(open_, donors, None if whole else edge), "nearest")
+    while gaps := open_.count():
+        whole = reach >= 1
+        # Each gap becomes several rows, which the planner's estimate from the file's size leaves out.
+        best = stored(_nearest_in_reach(open_, donors, None if whole else reach, "broadcast" if gaps <= _FEW else "shuffle_hash"), "nearest")
         if whole:
             found.append(best)
             break
-        # All stations up to one edge away lie in the neighbouring cubes, so nothing nearer was missed.
-        sure = best.where(F.col("distance_km") <= 2 * EARTH_KM * math.asin(edge / 2) * (1 - 1e-9))
+        # All stations within reach lie in the cubes searched, so nothing nearer was missed.
+        sure = best.where(F.col("distance_km") <= 2 * EARTH_KM * math.asin(reach / 2) * (1 - 1e-9))
         found.append(sure)
         open_ = stored(open_.join(sure.select("source_file", *_KEY), ["source_file", *_KEY], "left_anti"), "open-gaps")
-        edge *= _FURTHER
+        reach *= _FURTHER
     if not found:
         return asked.select("source_file", *_KEY, F.lit(0.0).alias("value"), "source_file", F.lit(0.0)).toDF(*_FOUND).limit(0)
     out = found[0]
@@ -76,16 +79,19 @@ def nearest_readings(asked: DataFrame, readings: DataFrame, places: DataFrame) -
 _FOUND = ["source_file", *_KEY, "value", "donor_file", "distance_km"]
 
 
-def _nearest_in_reach(asked: DataFrame, donors: DataFrame, edge: float | None) -> DataFrame:
-    """The nearest donor in the same or a neighbouring cube, or anywhere if there is no ``edge``."""
+def _nearest_in_reach(asked: DataFrame, donors: DataFrame, reach: float | None, how: str) -> DataFrame:
+    """The nearest donor in the cubes that hold everything within ``reach`` (on a sphere of radius 1), or anywhere
+    without one. ``how`` is the join hint for the gaps."""
     cubes: Sequence[str] = ()
-    if edge:
+    if reach:
         cubes = ("cx", "cy", "cz")
-        donors = donors.withColumns({c: F.floor(F.col(c[1]) / edge) for c in cubes})
+        # Cubes are twice as wide as the reach, so it touches two along each axis.
+        cube = lambda at: F.floor(at / (2 * reach)).cast("int")
+        donors = donors.withColumns({c: cube(F.col(c[1])) for c in cubes})
         for c in cubes:
-            at = F.floor(F.col(c[1]) / edge)
-            asked = asked.withColumn(c, F.explode(F.array(at - 1, at, at + 1)))
-    a, d = asked.alias("a"), donors.alias("d")
+            first = cube(F.col(c[1]) - reach)
+            asked = asked.withColumn(c, F.explode(F.array(first, first + 1)))
+    a, d = asked.hint(how).alias("a"), donors.alias("d")
     same = F.col("a.source_file") != F.col("d.source_file")
     for c in (*_KEY, *cubes):
         same &= F.col(f"a.{c}") == F.col(f"d.{c}")

@@ -6,7 +6,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from obskit.plans import station_gaps
 from obskit.plans.station_gaps import EARTH_KM, fill_from_nearest
+from obskit.session import stored
 
 
 def test_nearest_of_many_stations(spark):
@@ -42,3 +44,19 @@ def test_without_gaps_or_donors(spark):
     df = spark.createDataFrame([("a", 1, date(2001, 1, 1), 1.0, 1.0, 5.0, None)], "source_file string, line_no long, obs_date date, longitude double, latitude double, t double, u double")
     assert fill_from_nearest(df, ["t"]).count() == 0
     assert fill_from_nearest(df, ["u"]).count() == 0
+
+
+def test_many_gaps_are_not_sent_to_every_task(spark, monkeypatch):
+    plans = []
+
+    def kept(df, purpose):
+        if purpose == "nearest":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(station_gaps, "stored", kept)
+    monkeypatch.setattr(station_gaps, "_FEW", 10, raising=False)
+    rows = [(f"s{i:03}", n, date(2001, 1, 1 + n), i / 2.0, i / 4.0, None if (i + n) % 3 else 1.0) for i in range(200) for n in range(3)]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, obs_date date, longitude double, latitude double, t double")
+    assert fill_from_nearest(df, ["t"]).count() == sum(r[-1] is None for r in rows)
+    assert plans and "Broadcast" not in plans[0]
