@@ -102,8 +102,11 @@ def cluster_profile_by_station(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_means(rows: DataFrame) -> DataFrame:
-    """Mean of each feature and ``count`` of rows per station file; re-delivered lines count once."""
-    once = rows.dropDuplicates(list(ID))
+    """Mean of each feature and ``count`` of rows per station file; re-delivered lines count once.
+
+    Lines are dealt out one by one to find their copies, so no task holds all lines of a long station file."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = rows.repartition(parts, *ID).dropDuplicates(list(ID))
     return once.groupBy("source_file").agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in FEATURES], F.count(F.lit(1)).alias("count"))
 
 

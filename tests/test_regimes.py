@@ -1,6 +1,7 @@
 """Regimes, zones and their shares against NumPy, over the test observations."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,3 +73,11 @@ def test_zones_follow_station_means(spark, sf001, cleaned):
     assert {r["source_file"]: r["zone"] for r in got} == want
     assert all(r["count"] == len(stations[r["source_file"]]) for r in got)
     assert all(math.isclose(r["latitude"], means[names.index(r["source_file"])][1], rel_tol=1e-9, abs_tol=1e-9) for r in got)
+
+
+def test_no_task_holds_all_lines_of_a_station(spark):
+    rows = [("long.csv", n % 500, *[float(n % 500)] * 8) for n in range(1000)] + [("short.csv", 1, *[2.0] * 8)]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, " + ", ".join(f"{c} float" for c in FEATURES))
+    means = regimes.station_means(df.repartition(4, "source_file"))
+    assert re.search(r"hashpartitioning\(source_file#\d+, line_no#\d+L", means._jdf.queryExecution().executedPlan().toString())
+    assert {r["source_file"]: (r["count"], r["wind"]) for r in means.collect()} == {"long.csv": (500, 249.5), "short.csv": (1, 2.0)}
