@@ -12,9 +12,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,6 +263,22 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, t
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="cluster").fit(vectors)
 
 
+def parallel_starts(vectors: DataFrame, ks: Sequence[int], seed: int = 42, at_once: int = 5) -> dict[int, list[list[float]]]:
+    """The centres from which :func:`fit_kmeans` starts for each k. A k that doesn't suit the rows is left out.
+
+    A start consists of short jobs that leave most of a cluster idle, so several are made ``at_once``."""
+    def start(k: int) -> list[list[float]] | None:
+        try:
+            return model_centers(fit_kmeans(vectors, k, seed=seed, max_iter=0))
+        except IllegalArgumentException as exc:
+            log.warning("k=%d failed: %s", k, exc)
+            return None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        found = zip(ks, pool.map(inheritable_thread_target(vectors.sparkSession)(start), ks))
+        return {k: centers for k, centers in found if centers}
+
+
 def model_centers(model) -> list[list[float]]:
     return [[float(v) for v in c] for c in model.clusterCenters()]
 

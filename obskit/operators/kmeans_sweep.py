@@ -23,9 +23,9 @@ Centers = Mapping[int, Sequence[Sequence[float]]]
 _ROWS = 1 << 13
 
 
-def lloyd_sweep(points: DataFrame, seeds: Centers, max_iter: int = 20, tol: float = 1e-3) -> dict[int, LloydResult | None]:
+def lloyd_sweep(points: DataFrame, seeds: Centers, max_iter: int = 20, tol: float = 1e-3, on_empty: str = "error") -> dict[int, LloydResult | None]:
     """A Lloyd run from each set of seeds, by the rules of :func:`obskit.operators.kmeans.lloyd`; None for
-    runs in which a cluster lost all its points.
+    runs in which a cluster lost all its points, unless ``on_empty='keep'`` keeps its centre.
 
     ``points`` holds one double column per dimension, without nulls and best persisted."""
     runs: dict[int, LloydResult | None] = {
@@ -37,7 +37,7 @@ def lloyd_sweep(points: DataFrame, seeds: Centers, max_iter: int = 20, tol: floa
         for k, found in cluster_sums(points, moving).items():
             means = {j: (sums[:-1] / n).tolist() for j, (sums, n) in found.items()}
             try:
-                runs[k] = iterate(lambda _: means, runs[k], runs[k].iterations + 1, tol)
+                runs[k] = iterate(lambda _: means, runs[k], runs[k].iterations + 1, tol, on_empty)
             except EmptyClusterError as e:
                 log.warning("k=%d failed: %s", k, e)
                 runs[k] = None

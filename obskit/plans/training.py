@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from obskit.features import DEFAULT_SEED, FEATURES, K_CANDIDATES
 from obskit.operators import evaluate, kmeans, sampling
+from obskit.operators.kmeans_sweep import lloyd_sweep, silhouettes
 from obskit.operators.schema import normalize_names, require_columns
 from obskit.sinks import files
 from obskit.sources.tables import read_features
@@ -36,42 +37,41 @@ class AutoKResult:
     sizes: DataFrame
     means: DataFrame
     geo_sample: DataFrame
-    model: object
+    model: kmeans.LloydResult
     k: int
 
 
 def auto_k(df: DataFrame, cols: Sequence[str] = FEATURES, ks: Sequence[int] = K_CANDIDATES,
            seed: int = DEFAULT_SEED, max_iter: int = 50, tol: float = 1e-4,
            geo_fraction: float = 0.02, geo_cap: int = 300_000) -> AutoKResult:
-    """Fit MLlib K-Means for each candidate k on the complete rows, score each labelling by
+    """Fit K-Means for each candidate k on the complete rows, score each labelling by
     silhouette, keep the best k and profile its clusters (sizes, centres, feature means and a
-    reproducible coordinate sample). The vectors are built and persisted once for the whole sweep.
+    reproducible coordinate sample).
+
+    MLlib chooses the starting centres of each k. From there all k share every pass over the rows, which are
+    persisted once for the whole sweep. A cluster that loses all its rows keeps its centre, as in MLlib.
     """
     spark = df.sparkSession
     require_columns(df, cols)
     complete = kmeans.complete_rows(df.withColumn("_key", sample_key(df)), cols).select("_key", *cols)
     points = kmeans.with_vectors(complete, cols)
-    models = {}
-
-    def fit_and_label(k: int) -> DataFrame:
-        models[k] = kmeans.fit_kmeans(points, k, seed=seed, max_iter=max_iter, tol=tol)
-        return kmeans.predict(models[k], points)
-
     points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scores = evaluate.sweep_k(ks, fit_and_label, cols)
+        rows = points.select(*cols)
+        runs = lloyd_sweep(rows, kmeans.parallel_starts(points, ks, seed), max_iter=max_iter, tol=tol, on_empty="keep")
+        found = silhouettes(rows, {k: run.centers for k, run in runs.items()})
     finally:
         points.unpersist()
+    scores = [(int(k), found.get(k)) for k in ks]
     best_k, best_s = evaluate.best_k(scores)
-    model = models[best_k]
-    labelled = kmeans.predict(model, points)
+    model = runs[best_k]
+    labelled = kmeans.assign(complete, cols, model.centers)
     sample = sampling.hash_fraction(labelled, geo_fraction, "_key", seed)
     sample = sampling.cap_by_hash(sample, geo_cap, "_key", seed)
-    centers = kmeans.model_centers(model)
     return AutoKResult(
         scores=evaluate.scores_frame(spark, scores),
         best=spark.createDataFrame([(best_k, best_s)], "k int, silhouette double"),
-        centers=kmeans.centers_frame(spark, range(len(centers)), centers, cols),
+        centers=model.centers_frame(spark, cols),
         sizes=evaluate.cluster_sizes(labelled),
         means=evaluate.cluster_means(labelled, cols),
         geo_sample=sample.select(F.col("longitude").cast("double"), F.col("latitude").cast("double"), "cluster"),
