@@ -40,3 +40,9 @@ def nearest(r, centers):
 def test_best_k(chosen):
     best = chosen.best.first()
     assert best["k"] == 3 and best["silhouette"] == max(r["silhouette"] for r in chosen.scores.collect())
+
+
+def test_sampled_rows_have_their_nearest_centre(rows, chosen):
+    sample = chosen.geo_sample.collect()
+    assert 50 < len(sample) < 130 and all(r["cluster"] == nearest(r, chosen.model.centers) for r in sample)
+    assert {(r["longitude"], r["latitude"]) for r in sample} <= {(r["longitude"], r["latitude"]) for r in rows.collect()}
