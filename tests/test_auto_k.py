@@ -46,3 +46,11 @@ def test_sampled_rows_have_their_nearest_centre(rows, chosen):
     sample = chosen.geo_sample.collect()
     assert 50 < len(sample) < 130 and all(r["cluster"] == nearest(r, chosen.model.centers) for r in sample)
     assert {(r["longitude"], r["latitude"]) for r in sample} <= {(r["longitude"], r["latitude"]) for r in rows.collect()}
+
+
+def test_means_are_those_of_the_labelled_rows(rows, chosen):
+    means = chosen.means.collect()
+    assert [r["cluster"] for r in means] == [0, 1, 2]
+    for r in means:
+        own = [x["longitude"] for x in rows.collect() if nearest(x, chosen.model.centers) == r["cluster"]]
+        assert r["mean_longitude"] == pytest.approx(sum(own) / len(own))
