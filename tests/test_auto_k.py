@@ -54,3 +54,10 @@ def test_means_are_those_of_the_labelled_rows(rows, chosen):
     for r in means:
         own = [x["longitude"] for x in rows.collect() if nearest(x, chosen.model.centers) == r["cluster"]]
         assert r["mean_longitude"] == pytest.approx(sum(own) / len(own))
+
+
+def test_report_holds_every_table(spark, chosen, tmp_path):
+    training.write_report(chosen, str(tmp_path))
+    read = lambda name: spark.read.option("header", True).csv(f"{tmp_path}/{name}").count()
+    assert [read(t) for t in ("silhouette_scores", "cluster_sizes", "cluster_centers", "cluster_feature_means")] == [3, 3, 3, 3]
+    assert read("geo_sample") == chosen.geo_sample.count()
