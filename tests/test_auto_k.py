@@ -61,3 +61,11 @@ def test_report_holds_every_table(spark, chosen, tmp_path):
     read = lambda name: spark.read.option("header", True).csv(f"{tmp_path}/{name}").count()
     assert [read(t) for t in ("silhouette_scores", "cluster_sizes", "cluster_centers", "cluster_feature_means")] == [3, 3, 3, 3]
     assert read("geo_sample") == chosen.geo_sample.count()
+
+
+def test_scores_equal_single_fits(rows, chosen):
+    points = kmeans.with_vectors(rows, COLS).persist()
+    alone = evaluate.sweep_k(KS, lambda k: kmeans.predict(kmeans.fit_kmeans(points, k, max_iter=50), points), COLS)
+    points.unpersist()
+    for r, (k, score) in zip(chosen.scores.collect(), alone, strict=True):
+        assert r["k"] == k and r["silhouette"] == pytest.approx(score, rel=1e-9)
