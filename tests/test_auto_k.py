@@ -69,3 +69,10 @@ def test_scores_equal_single_fits(rows, chosen):
     points.unpersist()
     for r, (k, score) in zip(chosen.scores.collect(), alone, strict=True):
         assert r["k"] == k and r["silhouette"] == pytest.approx(score, rel=1e-9)
+
+
+def test_centres_equal_a_single_fit(rows, chosen):
+    points = kmeans.with_vectors(rows, COLS).persist()
+    alone = kmeans.model_centers(kmeans.fit_kmeans(points, 3, max_iter=50))
+    points.unpersist()
+    assert [[r[c] for c in COLS] for r in chosen.centers.collect()] == [pytest.approx(c) for c in alone]
