@@ -2,6 +2,7 @@
 
 import os
 
+from obskit.plans import feature_etl
 from obskit.plans.feature_refresh import feature_table, file_record, refresh_from_files
 from tests.test_file_jobs import NAMES, station_tree, write
 
@@ -28,3 +29,16 @@ def test_only_new_and_changed_files_are_cleaned(spark, tmp_path):
     assert refresh_from_files(spark, source, out)
     assert runs() == {"north/a.csv": (30, 1), "bad.csv": (2, 2)}
     assert not refresh_from_files(spark, source, out)
+
+
+def test_only_files_without_rows_are_parsed_again(spark, tmp_path, monkeypatch):
+    parse, again = feature_etl.parse_feature_files, set()
+
+    def noted(lines):
+        again.update(r["file_path"] for r in lines.select("file_path").distinct().collect())
+        return parse(lines)
+
+    monkeypatch.setattr(feature_etl, "parse_feature_files", noted)
+    station_tree(str(tmp_path / "in"))
+    assert refresh_from_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert "bad.csv" in again and not again & {"north/a.csv", "south/b.csv"}
