@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from obskit.features import DEFAULT_SEED, FEATURES, K_CANDIDATES
 from obskit.operators import clean, evaluate, kmeans, sampling
-from obskit.operators.kmeans_sweep import lloyd_sweep, silhouettes
+from obskit.operators.kmeans_sweep import lloyd_sweep, packed, silhouettes
 from obskit.operators.vector_kmeans import lloyd_vectors
 from obskit.session import work_dir
 from obskit.sources.tables import read_table
@@ -93,11 +93,11 @@ def lloyd_sweep_scores(points: DataFrame, ks=K_CANDIDATES, order_by: str = "row_
     """Silhouette per k of deterministic Lloyd fits seeded with the rows first in ``order_by``; None for a k
     with too few rows, with a cluster that loses all its points, or with fewer than two clusters.
     The points are persisted once, and all k share every pass over them."""
-    pts = points.select(order_by, *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    first = [list(r) for r in points.orderBy(order_by).limit(max(ks)).select(*FEATURES).collect()]
+    pts = packed(points.select(*FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = [list(r) for r in pts.orderBy(order_by).limit(max(ks)).select(*FEATURES).collect()]
-        runs = lloyd_sweep(pts.select(*FEATURES), {k: first[:k] for k in ks if len(first) >= k}, max_iter=20, tol=1e-3)
-        scores = silhouettes(pts.select(*FEATURES), {k: run.centers for k, run in runs.items() if run})
+        runs = lloyd_sweep(pts, {k: first[:k] for k in ks if len(first) >= k}, max_iter=20, tol=1e-3)
+        scores = silhouettes(pts, {k: run.centers for k, run in runs.items() if run})
     finally:
         pts.unpersist()
     return [(k, scores.get(k)) for k in ks]

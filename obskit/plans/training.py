@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from obskit.features import DEFAULT_SEED, FEATURES, K_CANDIDATES
 from obskit.operators import evaluate, kmeans, sampling
-from obskit.operators.kmeans_sweep import lloyd_sweep, silhouettes
+from obskit.operators.kmeans_sweep import lloyd_sweep, packed, silhouettes
 from obskit.operators.schema import normalize_names, require_columns
 from obskit.sinks import files
 from obskit.sources.tables import read_features
@@ -54,14 +54,15 @@ def auto_k(df: DataFrame, cols: Sequence[str] = FEATURES, ks: Sequence[int] = K_
     spark = df.sparkSession
     require_columns(df, cols)
     complete = kmeans.complete_rows(df.withColumn("_key", sample_key(df)), cols).select("_key", *cols)
-    points = kmeans.with_vectors(complete, cols)
-    points.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = complete.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    points = packed(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = points.select(*cols)
-        runs = lloyd_sweep(rows, kmeans.parallel_starts(points, ks, seed), max_iter=max_iter, tol=tol, on_empty="keep")
-        found = silhouettes(rows, {k: run.centers for k, run in runs.items()})
+        starts = kmeans.parallel_starts(kmeans.with_vectors(rows, cols).select("_features"), ks, seed)
+        runs = lloyd_sweep(points, starts, max_iter=max_iter, tol=tol, on_empty="keep")
+        found = silhouettes(points, {k: run.centers for k, run in runs.items()})
     finally:
         points.unpersist()
+        rows.unpersist()
     scores = [(int(k), found.get(k)) for k in ks]
     best_k, best_s = evaluate.best_k(scores)
     model = runs[best_k]

@@ -3,10 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from obskit.features import FEATURES
-from obskit.operators import evaluate, kmeans
+from obskit.operators import evaluate, kmeans, kmeans_sweep
 from obskit.operators.kmeans_sweep import lloyd_sweep, silhouettes
 from obskit.plans.model_queries import complete_features, lloyd_sweep_scores
 
@@ -57,3 +58,15 @@ def test_silhouettes_of_odd_labellings(spark, blobs):
     assert got[1] is None and math.isclose(got[3], total / len(rows), rel_tol=1e-9) and math.isclose(got[3], got[4], rel_tol=1e-12)
     assert silhouettes(spark.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "x double, y double"), {2: [[0, 0], [1, 1]]}) == {2: 0.0}
     assert silhouettes(blobs, {}) == {} and silhouettes(blobs.limit(0), {2: [[0, 0], [1, 1]]}) == {2: None}
+
+
+def test_only_doubtful_points_are_measured_one_by_one(monkeypatch):
+    x = np.random.default_rng(3).normal(size=(2, 500))
+    x[:, :3] = [[0, 0, math.inf], [5, -7, 1]]  # two points midway between the centres, one without end
+    places, measured = np.array([[1.0, 0], [-1, 0], [1, 0]]), []
+    distances = kmeans_sweep._distances
+    expected = np.argmin(distances(x, places[:2]), axis=1)
+    monkeypatch.setattr(kmeans_sweep, "_distances", lambda x, p: measured.append(x.shape[1]) or distances(x, p))
+    own = kmeans_sweep.nearest(x, (x * x).sum(axis=0), places[:2])
+    assert measured == [3] and (own.sum(axis=0) == 1).all() and (own.argmax(axis=0) == expected).all()
+    assert not kmeans_sweep.nearest(x, (x * x).sum(axis=0), places)[2].any(), "of equal centres the first takes the points"
