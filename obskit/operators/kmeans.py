@@ -255,21 +255,23 @@ def with_vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="_features", handleInvalid="error").transform(df)
 
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4):
+def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4, solver: str = "auto"):
     """Fit MLlib K-Means (parallel k-means++ start) on rows from :func:`with_vectors`. Persist them
     to fit several models; for a single fit MLlib keeps its own copy."""
     from pyspark.ml.clustering import KMeans
 
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="cluster").fit(vectors)
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, solver=solver, featuresCol="_features", predictionCol="cluster").fit(vectors)
 
 
-def parallel_starts(vectors: DataFrame, ks: Sequence[int], seed: int = 42, at_once: int = 5) -> dict[int, list[list[float]]]:
+def parallel_starts(vectors: DataFrame, ks: Sequence[int], seed: int = 42, at_once: int = 2) -> dict[int, list[list[float]]]:
     """The centres from which :func:`fit_kmeans` starts for each k. A k that doesn't suit the rows is left out.
 
-    A start consists of short jobs that leave most of a cluster idle, so several are made ``at_once``."""
+    ``vectors`` come best from persisted columns without being persisted themselves: a start passes over them
+    several times, and MLlib's row solver then keeps them as objects meanwhile instead of decoding them for each pass.
+    A start consists of short jobs that leave part of a cluster idle, so some are made ``at_once``."""
     def start(k: int) -> list[list[float]] | None:
         try:
-            return model_centers(fit_kmeans(vectors, k, seed=seed, max_iter=0))
+            return model_centers(fit_kmeans(vectors, k, seed=seed, max_iter=0, solver="row"))
         except IllegalArgumentException as exc:
             log.warning("k=%d failed: %s", k, exc)
             return None

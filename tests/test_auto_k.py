@@ -76,3 +76,15 @@ def test_centres_equal_a_single_fit(rows, chosen):
     alone = kmeans.model_centers(kmeans.fit_kmeans(points, 3, max_iter=50))
     points.unpersist()
     assert [[r[c] for c in COLS] for r in chosen.centers.collect()] == [pytest.approx(c) for c in alone]
+
+
+def test_starts_are_made_from_rows_that_mllib_keeps_itself(rows, monkeypatch):
+    fit, seen = kmeans.fit_kmeans, []
+
+    def watched(vectors, *args, **options):
+        seen.append((vectors.is_cached, options.get("solver")))
+        return fit(vectors, *args, **options)
+
+    monkeypatch.setattr(kmeans, "fit_kmeans", watched)
+    training.auto_k(rows, COLS, (2, 3))
+    assert seen == [(False, "row")] * 2, "each pass of a start decodes the rows again"
