@@ -70,3 +70,10 @@ def test_only_doubtful_points_are_measured_one_by_one(monkeypatch):
     own = kmeans_sweep.nearest(x, (x * x).sum(axis=0), places[:2])
     assert measured == [3] and (own.sum(axis=0) == 1).all() and (own.argmax(axis=0) == expected).all()
     assert not kmeans_sweep.nearest(x, (x * x).sum(axis=0), places)[2].any(), "of equal centres the first takes the points"
+
+
+def test_packed_points_keep_every_value(blobs):
+    blocks = kmeans_sweep.packed(blobs)
+    assert kmeans_sweep.packed(blocks) is blocks
+    points = [p for r in blocks.collect() for p in np.frombuffer(r[0]).reshape(2, -1).T.tolist()]
+    assert sorted(points) == sorted([r["x"], r["y"]] for r in blobs.collect())
