@@ -77,3 +77,10 @@ def test_packed_points_keep_every_value(blobs):
     assert kmeans_sweep.packed(blocks) is blocks
     points = [p for r in blocks.collect() for p in np.frombuffer(r[0]).reshape(2, -1).T.tolist()]
     assert sorted(points) == sorted([r["x"], r["y"]] for r in blobs.collect())
+
+
+def test_endless_values_stay_in_their_cluster(spark):
+    points = spark.createDataFrame([(math.inf, 1.0), (2.0, 2.0), (9.0, 9.0), (7.0, 9.0)], "x double, y double")
+    found = kmeans_sweep.cluster_sums(points, {2: [[0, 0], [8, 8]]})[2]
+    assert found[0][0].tolist() == [math.inf, 3, math.inf] and found[0][1] == 2
+    assert found[1][0].tolist() == [16, 18, 292] and found[1][1] == 2
