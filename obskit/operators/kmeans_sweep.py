@@ -89,19 +89,18 @@ def cluster_sums(points: DataFrame, centers: Centers) -> dict[int, dict[int, tup
     width = dimensions + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, counts = np.zeros((len(places), width)), np.zeros(len(places), np.int64)
+        totals = np.zeros((len(places), width + 1))
         for x in _blocks(batches, dimensions):
             norm = sum(c * c for c in x)
-            values = np.vstack([x, norm])
+            values = np.vstack([x, norm, np.ones(len(norm))])  # the ones add up to the number of points
             endless = ~np.isfinite(norm)
             finite = values if not endless.any() else np.where(endless, 0, values)
-            for begin, end in zip(start, start[1:]):
-                own = nearest(x, norm, places[begin:end])
-                counts[begin:end] += np.count_nonzero(own, axis=1)
-                totals[begin:end] += own.astype(float) @ finite.T
-                if finite is not values:  # the product would carry endless values into every cluster
-                    place, point = np.nonzero(own[:, endless])
-                    np.add.at(totals[begin:end], place, values[:, endless].T[point])
+            own = nearest(x, norm, places, start[:-1])
+            totals += own.astype(float) @ finite.T
+            if finite is not values:  # the product would carry endless values into every cluster
+                place, point = np.nonzero(own[:, endless])
+                np.add.at(totals, place, values[:, endless].T[point])
+        totals, counts = totals[:, :-1], totals[:, -1].astype(np.int64)
         used = np.flatnonzero(counts)
         columns = (np.repeat(used, width), np.tile(np.arange(width), len(used)), totals[used].ravel(), np.repeat(counts[used], width))
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.float64(), pa.int64()))], names=["place", "position", "total", "count"])
@@ -113,18 +112,24 @@ def cluster_sums(points: DataFrame, centers: Centers) -> dict[int, dict[int, tup
     return {k: {int(i - begin): (totals[i], int(counts[i])) for i in range(begin, end) if counts[i]} for k, begin, end in zip(centers, start, start[1:])}
 
 
-def nearest(x: np.ndarray, norm: np.ndarray, places: np.ndarray) -> np.ndarray:
+def nearest(x: np.ndarray, norm: np.ndarray, places: np.ndarray, starts: Sequence[int] = (0,)) -> np.ndarray:
     """Which centre (row) is nearest to which point (column), ties to the lowest.
 
-    ``x`` has a row per dimension, ``norm`` the squared norms of its points. One matrix product orders the centres
-    of nearly all points; where rounding could change the order, the distances themselves decide."""
+    ``x`` has a row per dimension, ``norm`` the squared norms of its points. ``places`` may hold the centres of several
+    models, which begin at ``starts``; each point then has a nearest centre in every model. One matrix product orders
+    the centres of nearly all points; where rounding could change the order, the distances themselves decide."""
     height = (places * places).sum(axis=1)
-    rough = (-2 * places) @ x + height[:, None]
+    rough = np.column_stack([-2 * places, height]) @ np.vstack([x, np.ones(len(norm))])
     slack = 8 * (len(x) + 4) * sys.float_info.epsilon * (norm + height.max())
-    own = rough <= rough.min(axis=0) + slack
-    if np.count_nonzero(own) != len(norm) or not np.isfinite(slack).all():
-        unsure = np.flatnonzero((np.count_nonzero(own, axis=0) != 1) | ~np.isfinite(slack))
-        own[:, unsure] = np.argmin(_distances(x[:, unsure], places), axis=1) == np.arange(len(places))[:, None]
+    own = np.empty(rough.shape, bool)
+    models = [slice(begin, end) for begin, end in zip(starts, [*starts[1:], len(places)])]
+    for m in models:
+        np.less_equal(rough[m], rough[m].min(axis=0) + slack, out=own[m])
+    if np.count_nonzero(own) != len(models) * len(norm) or not np.isfinite(slack).all():
+        for m in models:
+            unsure = np.flatnonzero((np.count_nonzero(own[m], axis=0) != 1) | ~np.isfinite(slack))
+            if len(unsure):
+                own[m, unsure] = np.argmin(_distances(x[:, unsure], places[m]), axis=1) == np.arange(m.stop - m.start)[:, None]
     return own
 
 

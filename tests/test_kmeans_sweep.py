@@ -84,3 +84,14 @@ def test_endless_values_stay_in_their_cluster(spark):
     found = kmeans_sweep.cluster_sums(points, {2: [[0, 0], [8, 8]]})[2]
     assert found[0][0].tolist() == [math.inf, 3, math.inf] and found[0][1] == 2
     assert found[1][0].tolist() == [16, 18, 292] and found[1][1] == 2
+
+
+def test_models_choose_side_by_side_as_alone():
+    rng = np.random.default_rng(8)
+    x, places = rng.normal(size=(3, 400)), rng.normal(size=(9, 3))
+    places[6] = places[5]  # equal centres in the last model
+    x[0, 7] = math.inf
+    norm, starts = (x * x).sum(axis=0), [0, 2, 5]
+    together = kmeans_sweep.nearest(x, norm, places, starts)
+    alone = [kmeans_sweep.nearest(x, norm, places[a:b]) for a, b in zip(starts, [2, 5, 9])]
+    assert (together == np.concatenate(alone)).all() and (together.sum(axis=0) == 3).all() and not together[6].any()
