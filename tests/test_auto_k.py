@@ -88,3 +88,15 @@ def test_starts_are_made_from_rows_that_mllib_keeps_itself(rows, monkeypatch):
     monkeypatch.setattr(kmeans, "fit_kmeans", watched)
     training.auto_k(rows, COLS, (2, 3))
     assert seen == [(False, "row")] * 2, "each pass of a start decodes the rows again"
+
+
+def test_vectors_are_assembled_once_for_all_k(rows, monkeypatch):
+    fit, plans = kmeans.fit_kmeans, []
+
+    def watched(vectors, *args, **options):
+        plans.append(vectors._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation"))
+        return fit(vectors, *args, **options)
+
+    monkeypatch.setattr(kmeans, "fit_kmeans", watched)
+    training.auto_k(rows, COLS, (2, 3))
+    assert all(len(p) > 1 and "UDF" not in p[0] for p in plans), "each start assembles its vectors again"
