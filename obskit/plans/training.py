@@ -49,14 +49,14 @@ def auto_k(df: DataFrame, cols: Sequence[str] = FEATURES, ks: Sequence[int] = K_
     reproducible coordinate sample).
 
     MLlib chooses the starting centres of each k. From there all k share every pass over the rows, which are
-    persisted once for the whole sweep, with the vectors that MLlib reads. A cluster that loses
-    all its rows keeps its centre, as in MLlib.
+    persisted once for the whole sweep, with the vectors that MLlib reads and without compression, as they are
+    read dozens of times. A cluster that loses all its rows keeps its centre, as in MLlib.
     """
     spark = df.sparkSession
     require_columns(df, cols)
     complete = kmeans.complete_rows(df.withColumn("_key", sample_key(df)), cols).select("_key", *cols)
-    rows = kmeans.with_vectors(complete.select(*cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
-    points = packed(rows.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kmeans.with_vectors(complete.select(*cols), cols).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    points = packed(rows.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         starts = kmeans.parallel_starts(rows.select("_features"), ks, seed)
         runs = lloyd_sweep(points, starts, max_iter=max_iter, tol=tol, on_empty="keep")

@@ -100,3 +100,10 @@ def test_vectors_are_assembled_once_for_all_k(rows, monkeypatch):
     monkeypatch.setattr(kmeans, "fit_kmeans", watched)
     training.auto_k(rows, COLS, (2, 3))
     assert all(len(p) > 1 and "UDF" not in p[0] for p in plans), "each start assembles its vectors again"
+
+
+def test_points_of_the_sweep_are_stored_uncompressed(rows, monkeypatch):
+    sweep, levels = training.lloyd_sweep, []
+    monkeypatch.setattr(training, "lloyd_sweep", lambda points, *args, **options: levels.append(points.storageLevel) or sweep(points, *args, **options))
+    training.auto_k(rows, COLS, (2, 3))
+    assert levels[0].deserialized, "each pass unpacks the points again"
